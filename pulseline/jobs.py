@@ -329,3 +329,43 @@ def mention_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_dedup_posts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First delivery per post over the whole wire table, as one batch."""
     return wire_reports.streaming_dedup_posts(_lines(spark, tables_dir))
+
+
+# -- similarity and learning ---------------------------------------------------
+
+
+def normalized_text_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pulseline.operators.similarity import normalized_text_duplicates as dups
+
+    return dups(_posts(spark, tables_dir))
+
+
+def near_duplicate_post_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pulseline.operators.similarity import near_duplicate_post_clusters as clusters
+
+    return clusters(_posts(spark, tables_dir))
+
+
+def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pulseline.operators.learning import topic_clusters as topics
+
+    return topics(_posts(spark, tables_dir))
+
+
+def hourly_engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pulseline.operators.learning import hourly_engagement_forecast as forecast
+
+    return forecast(_posts(spark, tables_dir))
+
+
+def job_alert_text_classifier(spark: SparkSession, tables_dir: str, model_dir=None) -> DataFrame:
+    """Train on landed labels, save the model, score every parsed wire record."""
+    from pulseline.operators import learning
+    from pulseline.session import fresh_dir
+
+    model = learning.train_job_alert_classifier(learning.job_alert_training_rows(_archive(spark, tables_dir)))
+    path = model_dir or fresh_dir(spark, "job-alert-model")
+    model.write().overwrite().save(path)
+    from pyspark.ml import PipelineModel
+
+    return learning.score_job_alerts(PipelineModel.load(path), _parsed(spark, tables_dir))

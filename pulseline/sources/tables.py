@@ -23,7 +23,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in KNOWN:
         reader = reader.schema(KNOWN[name])
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(stream_path(folder, name))
+
+
+def stream_path(folder: str, name: str) -> str:
+    """Path for a file-stream source over a table: a glob, so the table may be
+    one Parquet file or a folder of them (a stream source cannot take a single
+    plain file path)."""
+    return table_path(folder, name) + "*"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger=None) -> DataFrame:
@@ -31,4 +38,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(KNOWN[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(stream_path(folder, name))
