@@ -42,3 +42,22 @@ DIMENSION_BUILDERS = {
     "tweet_properties_raw": dim_properties,
     "metrics_raw": dim_metrics,
 }
+
+
+# Reference SQL (DuckDB) over landing_capture.
+DIM_TEXT_SQL = "SELECT tweet_id, tweet_text, year, month, day, hour FROM landing_capture"
+DIM_AUTHOR_SQL = (
+    "SELECT tweet_id, author_name, author_verified, location, year, month, day, hour FROM landing_capture"
+)
+DIM_PROPERTIES_SQL = (
+    "SELECT tweet_id, work_location, tweet_type, created_at, language, year, month, day, hour FROM landing_capture"
+)
+_READ_COUNTER = (
+    "CASE WHEN regexp_matches({c}, '^[ \\t\\n\\r\\f\\v]*[+-]?[0-9]+[ \\t\\n\\r\\f\\v]*$') "
+    "THEN TRY_CAST(trim({c}, ' \t\n\r\f\v') AS INTEGER) END AS {c}"
+)
+DIM_METRICS_SQL = (
+    "SELECT tweet_id, "
+    + ", ".join(_READ_COUNTER.format(c=c) for c in COUNTERS)
+    + ", year, month, day, hour FROM landing_capture"
+)

@@ -111,3 +111,52 @@ def facts_from_posts(posts: DataFrame):
         F.count(F.lit(1)).alias("tweet_count"),
     )
     return detail, hourly, located
+
+
+# Reference SQL (DuckDB): each landing_archive row is one row of every
+# dimension, and the joins multiply repeated tweet_id exactly as the detail
+# facts do.
+FILTER_JOB_ALERTS_SQL = """
+SELECT tweet_id, work_location, tweet_type, created_at, language, year, month, day, hour
+FROM landing_archive WHERE lower(tweet_type) = 'job alert'
+"""
+
+JOIN_PROPERTIES_METRICS_SQL = """
+SELECT p.tweet_id, p.work_location, p.tweet_type, p.created_at, p.language, p.year, p.month, p.day, p.hour,
+       m.retweet_count, m.like_count, m.reply_count
+FROM landing_archive p JOIN landing_archive m ON p.tweet_id = m.tweet_id
+WHERE lower(p.tweet_type) = 'job alert'
+"""
+
+FACT_ENGAGEMENT_SQL = """
+SELECT p.tweet_id, p.work_location, p.tweet_type, p.created_at, p.language, p.year, p.month, p.day, p.hour,
+       m.retweet_count, m.like_count, x.tweet_text
+FROM landing_archive p
+JOIN landing_archive m ON p.tweet_id = m.tweet_id
+JOIN landing_archive x ON p.tweet_id = x.tweet_id AND x.tweet_text IS NOT NULL
+WHERE lower(p.tweet_type) = 'job alert'
+"""
+
+JOIN_AUTHOR_LOCATION_SQL = """
+SELECT p.tweet_id, a.location, p.tweet_type, p.year, p.month, p.day, p.hour,
+       m.retweet_count, m.like_count, m.reply_count
+FROM landing_archive a
+JOIN landing_archive p ON a.tweet_id = p.tweet_id
+JOIN landing_archive m ON p.tweet_id = m.tweet_id
+WHERE lower(p.tweet_type) = 'job alert'
+"""
+
+FACT_ENGAGEMENT_HOURLY_SQL = """
+SELECT tweet_type, language, work_location, hour, day, month, year,
+       CAST(SUM(like_count) AS BIGINT) AS like_count, CAST(SUM(retweet_count) AS BIGINT) AS retweet_count
+FROM (""" + FACT_ENGAGEMENT_SQL + """)
+GROUP BY tweet_type, language, work_location, hour, day, month, year
+"""
+
+FACT_LOCATION_HOURLY_SQL = """
+SELECT location, hour, day, month, year,
+       CAST(SUM(retweet_count) AS BIGINT) AS retweets, CAST(SUM(like_count) AS BIGINT) AS likes,
+       CAST(SUM(reply_count) AS BIGINT) AS replies, COUNT(*) AS tweet_count
+FROM (""" + JOIN_AUTHOR_LOCATION_SQL + """)
+GROUP BY location, hour, day, month, year
+"""

@@ -65,3 +65,23 @@ def latest_capture_per_post(landing: DataFrame) -> DataFrame:
     """One row per tweet_id: the capture with the highest counters (retweets,
     replies, likes, quotes, then the remaining columns)."""
     return greatest_per_key(landing.select(*LANDING_COLUMNS), "tweet_id", COUNTERS)
+
+
+# Reference SQL (DuckDB) over the landing_archive table: one row per post, the
+# capture with the greatest counters, then the other columns, NULL lowest.
+LATEST_POSTS_CTE = """
+WITH posts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY tweet_id ORDER BY
+        retweet_count DESC NULLS LAST, reply_count DESC NULLS LAST,
+        like_count DESC NULLS LAST, quote_count DESC NULLS LAST,
+        tweet_text DESC NULLS LAST, created_at DESC NULLS LAST, location DESC NULLS LAST,
+        language DESC NULLS LAST, author_name DESC NULLS LAST, author_verified DESC NULLS LAST,
+        tweet_type DESC NULLS LAST, work_location DESC NULLS LAST,
+        year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST, hour DESC NULLS LAST) AS rn
+    FROM landing_archive WHERE tweet_id IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+LATEST_CAPTURE_PER_POST_SQL = LATEST_POSTS_CTE + "SELECT * FROM posts"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseline.functions import classify_tweet_type, classify_work_location, is_job_alert, parse_instant
+from pulseline.operators.landing import LATEST_POSTS_CTE
 from pulseline.functions.text import UNDETERMINED, WORK_MODES
 from pulseline.functions.timeparts import (
     MICROS_PER_HOUR,
@@ -410,3 +411,136 @@ def approx_like_quantiles_by_work_mode(posts: DataFrame, accuracy=10000) -> Data
     return agg.select(
         "work_location", "posts", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]
     )
+
+
+# Reference SQL (DuckDB) over landing_archive; reports on posts start from the
+# one-row-per-post CTE.
+
+_ALERT = "lower(tweet_type) = 'job alert'"
+_HOUR_OK = "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL"
+_DATE_OK = "year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"
+_HOUR_START = "make_timestamp(year, month, day, hour, 0, 0)"
+
+DAILY_ENGAGEMENT_ROLLUP_SQL = LATEST_POSTS_CTE + f"""
+SELECT CAST(CASE GROUPING(post_date, language, work_location) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INT) AS level,
+       post_date, language, work_location, COUNT(*) AS posts,
+       CAST(SUM(like_count) AS BIGINT) AS likes, CAST(SUM(retweet_count) AS BIGINT) AS retweets
+FROM (SELECT *, make_date(year, month, day) AS post_date FROM posts WHERE {_ALERT} AND {_DATE_OK})
+GROUP BY ROLLUP (post_date, language, work_location)
+"""
+
+ENGAGEMENT_CUBE_LOCATION_MODE_SQL = LATEST_POSTS_CTE + f"""
+SELECT CAST(GROUPING(location, work_location) AS INT) AS gid, location, work_location, COUNT(*) AS posts,
+       CAST(SUM(like_count) AS BIGINT) AS likes, CAST(SUM(reply_count) AS BIGINT) AS replies
+FROM posts WHERE {_ALERT}
+GROUP BY CUBE (location, work_location)
+"""
+
+WORK_MODE_PIVOT_BY_LANGUAGE_SQL = LATEST_POSTS_CTE + f"""
+SELECT language,
+       COUNT(*) FILTER (WHERE work_location = 'Remote') AS remote,
+       COUNT(*) FILTER (WHERE work_location = 'Work From Home') AS work_from_home,
+       COUNT(*) FILTER (WHERE work_location = 'On Office') AS on_office,
+       COUNT(*) FILTER (WHERE work_location = 'Other') AS other,
+       COUNT(*) AS total
+FROM posts WHERE {_ALERT} GROUP BY language
+"""
+
+TOP_POSTS_PER_HOUR_SQL = LATEST_POSTS_CTE + f"""
+SELECT * FROM (
+  SELECT year, month, day, hour, tweet_id, like_count,
+         CAST(rank() OVER (PARTITION BY year, month, day, hour ORDER BY like_count DESC NULLS LAST) AS INT) AS rank
+  FROM posts WHERE {_HOUR_OK})
+WHERE rank <= 5
+"""
+
+TOP_AUTHORS_BY_ENGAGEMENT_SQL = LATEST_POSTS_CTE + """
+SELECT * FROM (
+  SELECT author_name, COUNT(*) AS posts,
+         CAST(SUM(COALESCE(like_count, 0)) AS BIGINT) AS likes,
+         CAST(SUM(COALESCE(retweet_count, 0)) AS BIGINT) AS retweets,
+         CAST(rank() OVER (ORDER BY SUM(COALESCE(like_count, 0)) DESC) AS INT) AS rank
+  FROM posts GROUP BY author_name)
+WHERE rank <= 100
+"""
+
+LOCATION_DAILY_RANK_SQL = LATEST_POSTS_CTE + f"""
+SELECT post_date, location, posts,
+       CAST(dense_rank() OVER (PARTITION BY post_date ORDER BY posts DESC) AS INT) AS dense_rank
+FROM (SELECT make_date(year, month, day) AS post_date, location, COUNT(*) AS posts
+      FROM posts WHERE {_DATE_OK} AND location IS NOT NULL AND location NOT IN ('', 'UnDetermined')
+      GROUP BY ALL)
+"""
+
+HOURLY_MOVING_AVERAGE_SQL = LATEST_POSTS_CTE + f"""
+, h AS (SELECT work_location, {_HOUR_START} AS hour_start, SUM(COALESCE(like_count, 0)) AS likes
+        FROM posts WHERE {_ALERT} AND {_HOUR_OK} GROUP BY ALL)
+SELECT work_location, hour_start, CAST(likes AS BIGINT) AS likes,
+       SUM(likes) OVER (PARTITION BY work_location ORDER BY hour_start
+                        RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW) / 24.0 AS avg_likes_24h
+FROM h
+"""
+
+HOUR_OVER_HOUR_CHANGE_SQL = LATEST_POSTS_CTE + f"""
+, h AS (SELECT location, {_HOUR_START} AS hour_start, SUM(COALESCE(like_count, 0)) AS likes
+        FROM posts WHERE {_HOUR_OK} GROUP BY ALL)
+SELECT h.location, h.hour_start, CAST(h.likes AS BIGINT) AS likes,
+       CAST(COALESCE(p.likes, 0) AS BIGINT) AS prev_likes, CAST(h.likes - COALESCE(p.likes, 0) AS BIGINT) AS change
+FROM h LEFT JOIN h p ON p.location IS NOT DISTINCT FROM h.location AND p.hour_start = h.hour_start - INTERVAL 1 HOUR
+"""
+
+HOURLY_CALENDAR_FILL_SQL = LATEST_POSTS_CTE + f"""
+, a AS (SELECT {_HOUR_START} AS hour_start, work_location, like_count FROM posts WHERE {_ALERT} AND {_HOUR_OK}),
+cal AS (SELECT unnest(generate_series((SELECT min(hour_start) FROM a), (SELECT max(hour_start) FROM a), INTERVAL 1 HOUR)) AS hour_start),
+modes AS (SELECT * FROM (VALUES ('Remote'), ('Work From Home'), ('On Office'), ('Other')) m(work_location))
+SELECT c.hour_start, m.work_location, COUNT(a.work_location) AS posts, CAST(COALESCE(SUM(a.like_count), 0) AS BIGINT) AS likes
+FROM cal c CROSS JOIN modes m LEFT JOIN a ON a.hour_start = c.hour_start AND a.work_location = m.work_location
+GROUP BY c.hour_start, m.work_location
+"""
+
+JOB_ALERT_SHARE_BY_LANGUAGE_DAILY_SQL = LATEST_POSTS_CTE + f"""
+SELECT make_date(year, month, day) AS post_date, language, COUNT(*) AS posts,
+       COUNT(*) FILTER (WHERE {_ALERT}) AS job_alerts,
+       COUNT(*) FILTER (WHERE {_ALERT}) / COUNT(*) AS share
+FROM posts WHERE {_DATE_OK} GROUP BY ALL
+"""
+
+VERIFIED_ENGAGEMENT_COMPARISON_SQL = LATEST_POSTS_CTE + f"""
+SELECT make_date(year, month, day) AS post_date, author_verified, COUNT(*) AS posts, AVG(like_count) AS avg_likes
+FROM posts WHERE {_DATE_OK} GROUP BY ALL
+"""
+
+ENGAGEMENT_ANOMALY_HOURS_SQL = LATEST_POSTS_CTE + f"""
+, h AS (SELECT {_HOUR_START} AS hour_start, SUM(COALESCE(like_count, 0)) AS likes FROM posts WHERE {_HOUR_OK} GROUP BY ALL),
+cal AS (SELECT unnest(generate_series((SELECT min(hour_start) FROM h), (SELECT max(hour_start) FROM h), INTERVAL 1 HOUR)) AS hour_start),
+f AS (SELECT c.hour_start, CAST(COALESCE(h.likes, 0) AS BIGINT) AS likes FROM cal c LEFT JOIN h USING (hour_start)),
+s AS (SELECT hour_start, likes,
+             COUNT(*) OVER w AS n, AVG(likes) OVER w AS mean_24h, STDDEV_SAMP(likes) OVER w AS std_24h
+      FROM f WINDOW w AS (ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT hour_start, likes, mean_24h, std_24h, (likes - mean_24h) / std_24h AS z
+FROM s WHERE n = 24 AND std_24h > 0 AND (likes - mean_24h) / std_24h > 3
+"""
+
+ENGAGEMENT_GROWTH_BETWEEN_CAPTURES_SQL = """
+WITH d AS (SELECT *, COUNT(*) AS n FROM landing_archive GROUP BY ALL)
+SELECT tweet_id, COUNT(*) AS captures, CAST(SUM(n) AS BIGINT) AS landed_rows,
+       CAST(MAX(like_count) - MIN(like_count) AS BIGINT) AS like_growth,
+       CAST(MAX(retweet_count) - MIN(retweet_count) AS BIGINT) AS retweet_growth,
+       CAST(MAX(reply_count) - MIN(reply_count) AS BIGINT) AS reply_growth
+FROM d GROUP BY tweet_id HAVING COUNT(*) >= 2
+"""
+
+_AUDITED = [c for c in LANDING_COLUMNS if c != "tweet_id"]
+DUPLICATE_CAPTURE_AUDIT_SQL = (
+    """
+WITH d AS (SELECT *, COUNT(*) AS n FROM landing_archive GROUP BY ALL)
+SELECT tweet_id, CAST(SUM(n) AS BIGINT) AS landed_rows, COUNT(*) AS distinct_rows,
+       list_filter(["""
+    + ", ".join(
+        f"CASE WHEN COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+        for c in _AUDITED
+    )
+    + """], lambda x: x IS NOT NULL) AS differing_columns
+FROM d GROUP BY tweet_id HAVING SUM(n) >= 2
+"""
+)
