@@ -27,7 +27,9 @@ def _text_features(n=5, features=1 << 18):
 
 
 def _chars(df: DataFrame) -> DataFrame:
-    return df.withColumn("_chars", F.split(F.lower(F.col("tweet_text")), ""))
+    """Characters of the lower-cased text; never NULL, since the optimizer may
+    evaluate model stages before a NULL-text filter."""
+    return df.withColumn("_chars", F.split(F.lower(F.coalesce(F.col("tweet_text"), F.lit(""))), ""))
 
 
 def job_alert_training_rows(landing: DataFrame, labels_from=LABELS_FROM) -> DataFrame:
