@@ -4,4 +4,5 @@ landed tables."""
 from pulseline.sources.tables import read_table, stream_table
 from pulseline.sources.wire import parse_json_records, split_concatenated_json
 
-__all__ = ["parse_json_records", "read_table", "split_concatenated_json", "stream_table"]
+__all__ = ["parse_json_records", "read_table",
+    "split_concatenated_json", "stream_table"]

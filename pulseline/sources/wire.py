@@ -37,28 +37,27 @@ REJECT_INVALID = "invalid_json"
 REJECT_NO_ID = "missing_tweet_id"
 
 
-def _split_columns(value):
-    steps = F.regexp_extract_all(value, F.lit(_STEP), 0)
-    records = F.regexp_extract_all(value, F.lit(_STEP), 2)
-    gaps = F.regexp_extract_all(value, F.lit(_STEP), 1)
-    consumed = F.aggregate(steps, F.lit(0), lambda acc, s: acc + F.length(s))
-    tail = F.substring(value, consumed + 1, F.length(value))
-    leftover = F.concat(F.array_join(gaps, ""), tail)
-    return records, leftover
-
-
 def split_concatenated_json(lines: DataFrame, value_col="value", keep=("line_id",)):
     """Cut each line into records.
 
     Returns ``(records, rejects)``: ``records`` has the ``keep`` columns plus
     ``position`` (0-based order in the line) and ``record`` (the exact
     substring); ``rejects`` has one row per line with non-white-space text
-    outside records, with that ``leftover`` text."""
-    records, leftover = _split_columns(F.col(value_col))
-    staged = lines.select(*keep, records.alias("_records"), leftover.alias("leftover"))
-    out = staged.select(*keep, F.posexplode("_records").alias("position", "record"))
-    rejects = staged.where(F.regexp_replace("leftover", _WHITE, "") != F.lit("")).select(
-        *keep, "leftover"
+    outside records, with that ``leftover`` text.
+
+    The regex runs once per line, in its own projection; records, skipped text
+    and the unmatched tail are then cut from its matches."""
+    value = F.col(value_col)
+    matched = lines.select(*keep, value.alias("_value"), F.regexp_extract_all(value, F.lit(_STEP), 0).alias("_steps"))
+    steps = F.col("_steps")
+    records = F.transform(steps, lambda s: s.substr(F.instr(s, "{"), F.length(s)))
+    gaps = F.transform(steps, lambda s: s.substr(F.lit(1), F.instr(s, "{") - 1))
+    consumed = F.aggregate(steps, F.lit(0), lambda acc, s: acc + F.length(s))
+    tail = F.substring(F.col("_value"), consumed + 1, F.length(F.col("_value")))
+    leftover = F.concat(F.array_join(gaps, ""), tail)
+    out = matched.select(*keep, F.posexplode(records).alias("position", "record"))
+    rejects = matched.select(*keep, leftover.alias("leftover")).where(
+        F.regexp_replace("leftover", _WHITE, "") != F.lit("")
     )
     return out, rejects
 
