@@ -314,6 +314,10 @@ def trending_hashtags_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.trending_hashtags_daily(_posts(spark, tables_dir))
 
 
+def hashtag_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tokens.hashtag_engagement(_posts(spark, tables_dir))
+
+
 def mention_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.mention_edges(_posts(spark, tables_dir))
 

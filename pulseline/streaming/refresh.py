@@ -74,21 +74,23 @@ def _hour_predicate(hours):
     return _hour_token([F.col(c) for c in HOUR_KEY]).isin(tokens)
 
 
+# Name of the partition that holds NULL partition values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> None:
     """Dynamic overwrite of the hours present in ``rows``; touched hours absent
-    from ``rows`` are emptied with a static overwrite."""
+    from ``rows`` are dropped, the NULL hour included."""
     target = spark.table(table).schema
     ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     ordered.write.insertInto(table, overwrite=True)
     present = {tuple(r) for r in rows.select(*HOUR_KEY).distinct().collect()}
-    data_cols = [f for f in target.fields if f.name not in HOUR_KEY]
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString().upper()}) AS `{f.name}`" for f in data_cols)
     for h in hours:
         key = tuple(h[c] for c in HOUR_KEY)
-        if key in present or any(v is None for v in key):
+        if key in present:
             continue
-        spec = ", ".join(f"{c}={v}" for c, v in zip(HOUR_KEY, key))
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE 1 = 0")
+        spec = ", ".join(f"{c}='{NULL_PARTITION}'" if v is None else f"{c}={v}" for c, v in zip(HOUR_KEY, key))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, database: str, archive: str) -> None:

@@ -61,6 +61,24 @@ def test_hashtags_and_mentions(spark, tables, latest):
     assert not any(total[t] < c20 - 0.02 * n_any for t in names)
 
 
+def test_hashtag_engagement(spark, tables, latest):
+    agg = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for p in latest:
+        if p["tweet_text"] is None:
+            continue
+        for t in brute.marked(p["tweet_text"], "#"):
+            a = agg[t]
+            a[0] += 1
+            a[1] += p["like_count"] or 0
+            a[2] += p["retweet_count"] or 0
+            a[3] += (p["tweet_type"] or "").lower() == "job alert"
+    got = {r.hashtag: tuple(r)[1:] for r in jobs.hashtag_engagement(spark, tables).collect()}
+    assert set(got) == set(agg)
+    for t, (n, likes, rts, alerts) in agg.items():
+        g = got[t]
+        assert g[:3] == (n, likes, rts) and brute.close(g[3], likes / n) and brute.close(g[4], alerts / n)
+
+
 def test_trending_hashtags(spark, tables, latest):
     daily = collections.Counter()
     for p in latest:

@@ -246,3 +246,29 @@ def test_classifier_agrees_with_rules(spark, data_root, scratch):
     agree = joined.where((F.col("tweet_type") == "Job Alert") == F.col("is_job_alert")).count()
     assert agree >= 0.95 * total
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_refresh_moves_post_between_hours(spark, scratch):
+    from pulseline.plans import warehouse as wh
+    from pulseline.schemas import LANDING
+
+    # Made-up landed rows: post 1 is first seen in hour 10, then re-captured
+    # with higher counters in hour 11; post 2 first has an unreadable time
+    # (NULL hour) and then a readable one.
+    def row(tid, rt, created, y, m, d, h):
+        return (tid, "hiring now", created, "Cairo", "en", "A", "false", rt, 0, rt, 0, "Job Alert", "Other", y, m, d, h)
+
+    first = [row("1", 1, "2025-06-02T10:05:00Z", 2025, 6, 2, 10), row("2", 1, "junk", None, None, None, None)]
+    second = [row("1", 5, "2025-06-02T11:05:00Z", 2025, 6, 2, 11), row("2", 3, "2025-06-02T12:00:00Z", 2025, 6, 2, 12)]
+    db = f"moves_{uuid.uuid4().hex[:8]}"
+    root = fresh(scratch, "moves")
+    wh.create_database(spark, db, f"{root}/tables")
+    create_refresh_tables(spark, db)
+    refresh_batch(spark.createDataFrame(first, LANDING), 0, db, f"{root}/archive")
+    refresh_batch(spark.createDataFrame(second, LANDING), 1, db, f"{root}/archive")
+    hours = sorted((r.hour, r.like_count) for r in spark.table(f"{db}.tweet_engagement_hour_processed").collect())
+    assert hours == [(11, 5), (12, 3)]
+    posts = sorted((r.tweet_id, r.hour) for r in spark.table(f"{db}.posts_latest").collect())
+    assert posts == [("1", 11), ("2", 12)]
+    parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.metrics_raw").collect()}
+    assert all("hour=10" not in p and "__HIVE_DEFAULT_PARTITION__" not in p for p in parts)
