@@ -1,6 +1,7 @@
 """Parquet tables by name under a folder: ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseline import schemas
 
@@ -40,3 +41,30 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(folder, name))
 
+
+
+def read_search_responses(spark: SparkSession, path: str, multi_line=False) -> DataFrame:
+    """Saved search responses stored as JSON (one response per line, or one
+    per file with ``multi_line``), read with the fixed nested schema. Fields
+    the engine does not use are ignored; missing ones are NULL."""
+    reader = spark.read.schema(schemas.SEARCH_PAGE).option("mode", "PERMISSIVE")
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    return reader.json(path).select(*[F.col(f.name) for f in schemas.SEARCH_PAGE.fields])
+
+
+def read_catalog_table(spark: SparkSession, name: str, cols=None) -> DataFrame:
+    """A catalog table, whole or narrowed to ``cols``."""
+    df = spark.table(name)
+    return df.select(*cols) if cols else df
+
+
+def stream_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text lines arriving as files in a folder, as a stream of ``value``
+    with the file they came from and its modification time as ``received_at``."""
+    lines = spark.readStream.text(path)
+    return lines.select(
+        F.col("value").cast("string").alias("value"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )

@@ -7,6 +7,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseline import jobs
 from pulseline.functions.normalize import normalize_one
@@ -251,8 +252,10 @@ def test_page_reconciliation_and_encoding(spark, tables):
     # Round trip: concatenating a page's wire records, splitting and parsing
     # gives back every field.
     enc = jobs.encode_wire_records(spark, tables)
-    joined = enc.groupBy("page_id").agg(__import__("pyspark.sql.functions", fromlist=["x"]).array_join(
-        __import__("pyspark.sql.functions", fromlist=["x"]).collect_list("value"), "").alias("value")).withColumnRenamed("page_id", "line_id")
+    in_order = F.array_sort(F.collect_list(F.struct("position", "value")))
+    joined = enc.groupBy(F.col("page_id").alias("line_id")).agg(
+        F.array_join(F.transform(in_order, lambda x: x["value"]), "").alias("value")
+    )
     recs, rejects = split_concatenated_json(joined)
     assert rejects.count() == 0
     back = sorted(json.dumps(json.loads(r.record), sort_keys=True) for r in recs.collect())

@@ -62,26 +62,22 @@ def test_landing_table_overwrite(spark, tables):
 
 
 def test_dimension_load_report(spark, tables):
-    report = runs.load_hourly_dimensions(spark, tables)
-    cap = brute_capture = pq.read_table(f"{tables}/landing_capture.parquet").to_pylist()
-    want = collections.Counter()
-    nulls = collections.Counter()
     from pulseline.operators.dimensions import dim_metrics
 
-    metrics = {tuple(r)[:5] + tuple(r)[5:] for r in []}
-    m = dim_metrics(read_table(spark, tables, "landing_capture")).collect()
-    for r in m:
-        if None in (r.retweet_count, r.reply_count, r.like_count, r.quote_count):
-            nulls[(r.year, r.month, r.day, r.hour)] += 1
-    for r in cap:
-        want[(r["year"], r["month"], r["day"], r["hour"])] += 1
+    report = runs.load_hourly_dimensions(spark, tables)
+    rows = collections.Counter()
+    nulls = collections.Counter()
+    for r in dim_metrics(read_table(spark, tables, "landing_capture")).collect():
+        key = (r.year, r.month, r.day, r.hour)
+        rows[key] += 1
+        nulls[key] += None in (r.retweet_count, r.reply_count, r.like_count, r.quote_count)
     got = {(r.table_name, r.year, r.month, r.day, r.hour): (r.rows, r.null_counters) for r in report.collect()}
     expected = {}
     for name in ["tweet_text_raw", "author_raw", "tweet_properties_raw", "metrics_raw"]:
-        for k, n in want.items():
+        for k, n in rows.items():
             expected[(name, *k)] = (n, nulls[k] if name == "metrics_raw" else 0)
     assert got == expected
-    assert metrics == set() and brute_capture
+    assert sum(rows.values()) == pq.read_metadata(f"{tables}/landing_capture.parquet").num_rows
 
 
 def test_build_facts_equals_hourly_fact(spark, tables):
@@ -272,3 +268,32 @@ def test_refresh_moves_post_between_hours(spark, scratch):
     assert posts == [("1", 11), ("2", 12)]
     parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {db}.metrics_raw").collect()}
     assert all("hour=10" not in p and "__HIVE_DEFAULT_PARTITION__" not in p for p in parts)
+
+
+def test_saved_responses_as_json(spark, data_root, scratch):
+    from pulseline.operators.posts import flatten_posts
+    from pulseline.sources import read_search_responses
+
+    d = f"{data_root}/odd"
+    pages = read_table(spark, d, "search_pages")
+    out = fresh(scratch, "responses") + "/json"
+    pages.write.json(out)
+    same(flatten_posts(read_search_responses(spark, out)), flatten_posts(pages))
+
+
+def test_text_line_stream(spark, scratch):
+    from pulseline.sources import stream_text_lines
+    from pulseline.sources.wire import split_concatenated_json
+
+    folder = fresh(scratch, "text-lines")
+    # Made-up wire text written as two files of lines.
+    with open(f"{folder}/a.txt", "w") as f:
+        f.write('{"tweet_id": "1"}{"tweet_id": "2"}\n{"tweet_id": "3"}\n')
+    with open(f"{folder}/b.txt", "w") as f:
+        f.write('{"tweet_id": "4"} tail\n')
+    name = f"lines_{uuid.uuid4().hex[:8]}"
+    lines = stream_text_lines(spark, folder).withColumn("line_id", F.xxhash64("source_file", "value"))
+    records, _ = split_concatenated_json(lines)
+    q = records.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sorted(r.record for r in spark.table(name).collect()) == [f'{{"tweet_id": "{i}"}}' for i in "1234"]

@@ -1,6 +1,7 @@
 """Wire records against the plain-Python scanner and JSON parser."""
 
 import collections
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def test_late_arrival_report(spark, wire):
         ts = brute.instant(o.get("created_at"))
         if ts is None:
             continue
-        rec = received.replace(tzinfo=None) if received.tzinfo is None else received.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        rec = received if received.tzinfo is None else received.astimezone(dt.timezone.utc).replace(tzinfo=None)
         delay = rec - ts
         micros = delay.days * 86_400_000_000 + delay.seconds * 1_000_000 + delay.microseconds
         h = ts.replace(minute=0, second=0, microsecond=0)
@@ -126,8 +127,6 @@ def test_first_delivery_and_sessions(spark, wire):
 
 def test_sliding_windows(spark, wire):
     d, rows, _ = wire
-    import datetime as dt
-
     agg = collections.defaultdict(lambda: [0, None, 0])
     for _, _, _, o in rows:
         ts = brute.instant(o.get("created_at"))
