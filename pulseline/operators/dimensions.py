@@ -44,7 +44,7 @@ DIMENSION_BUILDERS = {
 }
 
 
-# Reference SQL (DuckDB) over landing_capture.
+# Expected-result SQL (DuckDB) over landing_capture.
 DIM_TEXT_SQL = "SELECT tweet_id, tweet_text, year, month, day, hour FROM landing_capture"
 DIM_AUTHOR_SQL = (
     "SELECT tweet_id, author_name, author_verified, location, year, month, day, hour FROM landing_capture"

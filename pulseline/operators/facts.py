@@ -113,7 +113,7 @@ def facts_from_posts(posts: DataFrame):
     return detail, hourly, located
 
 
-# Reference SQL (DuckDB): each landing_archive row is one row of every
+# Expected-result SQL (DuckDB): each landing_archive row is one row of every
 # dimension, and the joins multiply repeated tweet_id exactly as the detail
 # facts do.
 FILTER_JOB_ALERTS_SQL = """

@@ -67,7 +67,7 @@ def latest_capture_per_post(landing: DataFrame) -> DataFrame:
     return greatest_per_key(landing.select(*LANDING_COLUMNS), "tweet_id", COUNTERS)
 
 
-# Reference SQL (DuckDB) over the landing_archive table: one row per post, the
+# Expected-result SQL (DuckDB) over the landing_archive table: one row per post, the
 # capture with the greatest counters, then the other columns, NULL lowest.
 LATEST_POSTS_CTE = """
 WITH posts AS (

@@ -17,7 +17,7 @@ from pulseline.operators.reports import hourly_calendar_fill
 LABELS_FROM = "2025-06-06T00:00:00Z"
 
 
-def _text_features(n=5, features=1 << 18):
+def _text_features(n=5, features=1 << 16):
     """Character ``n``-grams of the lower-cased text, hashed: they catch keyword
     substrings inside longer words as well as whole words."""
     return [
@@ -43,7 +43,7 @@ def job_alert_training_rows(landing: DataFrame, labels_from=LABELS_FROM) -> Data
 
 
 def train_job_alert_classifier(training: DataFrame) -> PipelineModel:
-    lr = LogisticRegression(maxIter=100, regParam=1e-4, elasticNetParam=0.0)
+    lr = LogisticRegression(maxIter=30, regParam=1e-4, elasticNetParam=0.0)
     return Pipeline(stages=[*_text_features(), lr]).fit(_chars(training))
 
 

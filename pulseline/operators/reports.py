@@ -413,7 +413,7 @@ def approx_like_quantiles_by_work_mode(posts: DataFrame, accuracy=10000) -> Data
     )
 
 
-# Reference SQL (DuckDB) over landing_archive; reports on posts start from the
+# Expected-result SQL (DuckDB) over landing_archive; reports on posts start from the
 # one-row-per-post CTE.
 
 _ALERT = "lower(tweet_type) = 'job alert'"

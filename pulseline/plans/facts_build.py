@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseline.operators import facts
 from pulseline.operators.dimensions import dim_author, dim_metrics, dim_properties, dim_text
-from pulseline.plans.warehouse import create_database, overwrite_fact_table
+from pulseline.plans.warehouse import create_database, overwrite_fact_table, run_together
 
 FACT_TABLES = ("tweet_engagement_processed", "tweet_engagement_hour_processed", "tweet_location_processed")
 
@@ -19,8 +19,10 @@ def build_facts_from_dimensions(text: DataFrame, author: DataFrame, properties:
 
 def write_facts(spark: SparkSession, database: str, detail: DataFrame, hourly: DataFrame, located: DataFrame) -> None:
     create_database(spark, database)
-    for name, df in zip(FACT_TABLES, (detail, hourly, located)):
-        overwrite_fact_table(df, f"`{database}`.`{name}`")
+    run_together(
+        (lambda d=df, n=name: overwrite_fact_table(d, f"`{database}`.`{n}`"))
+        for name, df in zip(FACT_TABLES, (detail, hourly, located))
+    )
 
 
 def build_engagement_facts(spark: SparkSession, landing: DataFrame, database: str) -> DataFrame:

@@ -92,10 +92,31 @@ def insert_dynamic_partitions(df: DataFrame, table: str) -> None:
     by_hour(rows).write.insertInto(table)
 
 
+def run_together(actions) -> None:
+    """Run independent writes as concurrent Spark jobs (the scheduler shares
+    the executors between them); waits for all, then re-raises the first
+    failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        for act in actions:
+            act()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(act) for act in actions]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def load_dimensions(landing: DataFrame, database: str) -> None:
-    """Append landed rows once into each of the four dimensions."""
-    for name, build in DIMENSION_BUILDERS.items():
-        insert_dynamic_partitions(build(landing), f"`{database}`.`{name}`")
+    """Append landed rows once into each of the four dimensions; the four
+    appends read the same input and run as concurrent jobs."""
+    run_together(
+        (lambda b=build, n=name: insert_dynamic_partitions(b(landing), f"`{database}`.`{n}`"))
+        for name, build in DIMENSION_BUILDERS.items()
+    )
 
 
 def overwrite_fact_table(df: DataFrame, table: str, partition_by=()) -> None:

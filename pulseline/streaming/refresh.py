@@ -95,9 +95,23 @@ def _replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> N
 
 def refresh_batch(batch: DataFrame, batch_id: int, database: str, archive: str) -> None:
     """Apply one micro-batch of landing rows (INT counters) to the post table,
-    dimensions and facts of ``database``."""
+    dimensions and facts of ``database``. Partition overwrites are dynamic for
+    the duration of the batch; the session's own setting is restored after."""
+    spark = batch.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        _refresh(batch, batch_id, database, archive)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def _refresh(batch: DataFrame, batch_id: int, database: str, archive: str) -> None:
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tables = _tables(database)
     batch = batch.select(*LANDING_COLUMNS).persist()
     write_batch(wh.by_hour(batch), archive, batch_id, partition_by=HOUR_KEY)
@@ -112,11 +126,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, database: str, archive: str)
     ensure_checkpoint_dir(spark)
     fresh = greatest_per_key(current.select(*LANDING_COLUMNS).unionByName(best), "tweet_id", COUNTERS)
     fresh = fresh.checkpoint(eager=True)
-    _replace_hours(spark, tables[POSTS_TABLE], fresh, hours)
-    for name, build in DIMENSION_BUILDERS.items():
-        _replace_hours(spark, tables[name], build(fresh), hours)
-    for name, df in zip(FACT_TABLES, facts_from_posts(fresh)):
-        _replace_hours(spark, tables[name], df, hours)
+    outputs = {POSTS_TABLE: fresh}
+    outputs.update({name: build(fresh) for name, build in DIMENSION_BUILDERS.items()})
+    outputs.update(dict(zip(FACT_TABLES, facts_from_posts(fresh))))
+    wh.run_together(
+        (lambda n=name, df=df: _replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
+    )
     batch.unpersist()
 
 

@@ -1,5 +1,5 @@
 """Plain-Python versions of the wire and text rules, used as brute-force
-references; they read the Parquet files with pyarrow, independently of Spark."""
+models; they read the Parquet files with pyarrow, independently of Spark."""
 
 import datetime as dt
 import json

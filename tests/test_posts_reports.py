@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain Python over the same
+"""Reports without expected-result SQL, checked against plain Python over the same
 Parquet files."""
 
 import collections
