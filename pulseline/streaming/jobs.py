@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseline.functions import classify_tweet_type, hour_index, metrics_by_name, parse_instant
+from pulseline.functions import hour_index, metrics_by_name, parse_instant
 from pulseline.functions.timeparts import MICROS_PER_HOUR
 from pulseline.operators.landing import greatest_per_key, landing_from_wire
 from pulseline.operators.wire_reports import first_deliveries

@@ -14,7 +14,6 @@ from pulseline.operators.dimensions import counters_as_int
 from pulseline.operators.facts import ENGAGEMENT_GROUP
 from pulseline.operators.landing import latest_capture_per_post
 from pulseline.plans import runs
-from pulseline.schemas import LANDING_COLUMNS
 from pulseline.sources import read_table
 from pulseline.streaming import jobs as streams
 from pulseline.streaming.cycle import RefreshStepFailed, scheduled_refresh_cycle
