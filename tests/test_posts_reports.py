@@ -306,3 +306,21 @@ def test_approximations_within_bounds(spark, tables, latest):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
     sample = jobs.sampled_engagement_estimate(spark, tables).collect()
     assert sample and all(r.est_posts == 100 * r.sampled_posts for r in sample)
+
+
+def test_open_ended_jobs_properties(spark, tables, latest):
+    clusters = {r.tweet_id: r.cluster_id for r in jobs.near_duplicate_post_clusters(spark, tables).collect()}
+    groups = collections.defaultdict(list)
+    for p in latest:
+        if p["tweet_text"] is not None and normalize_one(p["tweet_text"]):
+            groups[normalize_one(p["tweet_text"])].append(p["tweet_id"])
+    for ids in groups.values():
+        if len(ids) >= 2:
+            assert len({clusters.get(i) for i in ids}) == 1 and clusters.get(ids[0]) is not None
+    topics = jobs.topic_clusters(spark, tables).collect()
+    assert sum(r.posts for r in topics) == sum(1 for p in latest if p["tweet_text"] is not None)
+    assert all(r.top_terms for r in topics)
+    forecast = jobs.hourly_engagement_forecast(spark, tables).collect()
+    assert sorted(r.work_location for r in forecast) == sorted(["Remote", "Work From Home", "On Office", "Other"])
+    assert all(r.forecast_likes >= 0 for r in forecast)
+    assert len({r.hour_start for r in forecast}) == 1
