@@ -6,7 +6,9 @@ its own. Per micro-batch the job:
 1. appends the batch to the archive (in its own batch partition, so a replay
    rewrites rather than duplicates);
 2. finds the hours it touches: the hours of its rows, and the hours where the
-   same posts already sit in the post table (a re-captured post can move);
+   same posts already sit (a re-captured post can move), looked up in a small
+   post-to-hour index bucketed by a hash of tweet_id, so only the buckets of
+   the batch's posts are read;
 3. re-chooses one row per post (greatest counters) over those hours' current
    rows plus the batch, which is order-free and idempotent;
 4. rewrites only those hour partitions of the post table, the four dimensions
@@ -27,9 +29,11 @@ from pulseline.plans import warehouse as wh
 from pulseline.plans.facts_build import FACT_TABLES
 from pulseline.schemas import COUNTERS, HOUR_KEY, LANDING, LANDING_COLUMNS, LANDING_TEXT
 from pulseline.session import ensure_checkpoint_dir
-from pulseline.streaming.sinks import drain, write_batch
+from pulseline.streaming.sinks import drain, key_bucket, path_exists, upsert_by_key, write_batch
 
 POSTS_TABLE = "posts_latest"
+# Hash buckets of the post-to-hour index.
+INDEX_BUCKETS = 64
 
 
 def _types(df: DataFrame) -> str:
@@ -93,16 +97,17 @@ def _replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> N
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, database: str, archive: str) -> None:
+def refresh_batch(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
     """Apply one micro-batch of landing rows (INT counters) to the post table,
-    dimensions and facts of ``database``. Partition overwrites are dynamic for
-    the duration of the batch; the session's own setting is restored after."""
+    dimensions and facts of ``database``; the archive and the post-to-hour
+    index live under ``root``. Partition overwrites are dynamic for the
+    duration of the batch; the session's own setting is restored after."""
     spark = batch.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        _refresh(batch, batch_id, database, archive)
+        _refresh(batch, batch_id, database, root)
     finally:
         if before is None:
             spark.conf.unset(key)
@@ -110,19 +115,30 @@ def refresh_batch(batch: DataFrame, batch_id: int, database: str, archive: str)
             spark.conf.set(key, before)
 
 
-def _refresh(batch: DataFrame, batch_id: int, database: str, archive: str) -> None:
+def _previous_hours(spark: SparkSession, index: str, ids: DataFrame):
+    """Hours where the posts in ``ids`` currently sit, read from the touched
+    index buckets only."""
+    if not path_exists(spark, index):
+        return []
+    buckets = [r[0] for r in ids.select(key_bucket("tweet_id", INDEX_BUCKETS)).distinct().collect()]
+    rows = spark.read.parquet(index).where(F.col("_bucket").isin(buckets)).join(ids, "tweet_id", "left_semi")
+    return rows.select(*HOUR_KEY).distinct().collect()
+
+
+def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
     spark = batch.sparkSession
     tables = _tables(database)
+    index = f"{root}/post_hours"
     batch = batch.select(*LANDING_COLUMNS).persist()
-    write_batch(wh.by_hour(batch), archive, batch_id, partition_by=HOUR_KEY)
+    write_batch(wh.by_hour(batch), f"{root}/archive", batch_id, partition_by=HOUR_KEY)
     best = greatest_per_key(batch, "tweet_id", COUNTERS)
-    posts = spark.table(tables[POSTS_TABLE])
-    moved_from = posts.select("tweet_id", *HOUR_KEY).join(best.select("tweet_id"), "tweet_id", "left_semi")
-    hours = best.select(*HOUR_KEY).union(moved_from.select(*HOUR_KEY)).distinct().collect()
+    ids = best.select("tweet_id")
+    hours = best.select(*HOUR_KEY).distinct().collect()
+    hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids)}.values())
     if not hours:
         batch.unpersist()
         return
-    current = posts.where(_hour_predicate(hours))
+    current = spark.table(tables[POSTS_TABLE]).where(_hour_predicate(hours))
     ensure_checkpoint_dir(spark)
     fresh = greatest_per_key(current.select(*LANDING_COLUMNS).unionByName(best), "tweet_id", COUNTERS)
     fresh = fresh.checkpoint(eager=True)
@@ -132,6 +148,8 @@ def _refresh(batch: DataFrame, batch_id: int, database: str, archive: str) -> No
     wh.run_together(
         (lambda n=name, df=df: _replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
     )
+    moved = fresh.join(ids, "tweet_id", "left_semi").select("tweet_id", *HOUR_KEY, F.lit(int(batch_id)).alias("_version"))
+    upsert_by_key(moved, index, "tweet_id", lambda r: greatest_per_key(r, "tweet_id", ["_version"]), INDEX_BUCKETS)
     batch.unpersist()
 
 
@@ -154,8 +172,7 @@ def incremental_fact_refresh(spark: SparkSession, stream: DataFrame, database: s
     """Run the refresh over ``stream`` and return the hourly engagement fact."""
     wh.create_database(spark, database, f"{root}/tables")
     create_refresh_tables(spark, database)
-    archive = f"{root}/archive"
-    writer = stream.writeStream.foreachBatch(lambda df, i: refresh_batch(df, i, database, archive)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, i: refresh_batch(df, i, database, root)).option(
         "checkpointLocation", f"{root}/checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="2 seconds")

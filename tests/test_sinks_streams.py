@@ -209,8 +209,8 @@ def test_incremental_refresh_equals_batch_and_replay(spark, tables, scratch):
     want = alerts.groupBy(*ENGAGEMENT_GROUP).agg(F.sum("like_count").alias("like_count"), F.sum("retweet_count").alias("retweet_count"))
     same(out, want)
     before = {n: rows_of(tuple(r) for r in spark.table(f"{db}.{n}").collect()) for n in ["posts_latest", "tweet_location_processed", "metrics_raw"]}
-    refresh_batch(read_table(spark, tables, "landing_capture").transform(counters_as_int), 999, db, f"{root}/archive")
-    refresh_batch(read_table(spark, tables, "landing_capture").transform(counters_as_int), 999, db, f"{root}/archive")
+    refresh_batch(read_table(spark, tables, "landing_capture").transform(counters_as_int), 999, db, root)
+    refresh_batch(read_table(spark, tables, "landing_capture").transform(counters_as_int), 999, db, root)
     for n, rows in before.items():
         assert rows_of(tuple(r) for r in spark.table(f"{db}.{n}").collect()) == rows, n
 
@@ -259,8 +259,8 @@ def test_refresh_moves_post_between_hours(spark, scratch):
     root = fresh(scratch, "moves")
     wh.create_database(spark, db, f"{root}/tables")
     create_refresh_tables(spark, db)
-    refresh_batch(spark.createDataFrame(first, LANDING), 0, db, f"{root}/archive")
-    refresh_batch(spark.createDataFrame(second, LANDING), 1, db, f"{root}/archive")
+    refresh_batch(spark.createDataFrame(first, LANDING), 0, db, root)
+    refresh_batch(spark.createDataFrame(second, LANDING), 1, db, root)
     hours = sorted((r.hour, r.like_count) for r in spark.table(f"{db}.tweet_engagement_hour_processed").collect())
     assert hours == [(11, 5), (12, 3)]
     posts = sorted((r.tweet_id, r.hour) for r in spark.table(f"{db}.posts_latest").collect())
