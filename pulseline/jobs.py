@@ -50,18 +50,36 @@ def _parsed(spark, d):
     return parsed
 
 
+def _write_rejects(spark, rejects: DataFrame, label: str, out=None) -> str:
+    """Rejected input goes to its own Parquet table (a new folder under the
+    shared work folder unless ``out`` names one; an existing folder is never
+    replaced)."""
+    from pulseline.session import fresh_dir
+
+    path = out or fresh_dir(spark, label)
+    rejects.write.mode("errorifexists").parquet(path)
+    return path
+
+
 # -- wire records -------------------------------------------------------------
 
 
-def split_concatenated_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_concatenated_json(spark: SparkSession, tables_dir: str, rejects_out=None) -> DataFrame:
+    """Records of every wire line; lines with leftover text are written as
+    rejects (line_id, leftover)."""
     from pulseline.sources import split_concatenated_json as split
 
-    records, _ = split(_lines(spark, tables_dir))
+    records, leftovers = split(_lines(spark, tables_dir))
+    _write_rejects(spark, leftovers, "split-rejects", rejects_out)
     return records
 
 
-def parse_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed(spark, tables_dir)
+def parse_json_records(spark: SparkSession, tables_dir: str, rejects_out=None) -> DataFrame:
+    """Parsed wire fields; invalid and id-less records are written as rejects
+    (line_id, position, record, reason)."""
+    parsed, _, bad = wire_reports.wire_records(_lines(spark, tables_dir), keep=("line_id",))
+    _write_rejects(spark, bad, "parse-rejects", rejects_out)
+    return parsed
 
 
 def unpack_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +142,11 @@ def lookup_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("page_id", "position", "tweet_id", "location_name")
 
 
-def lookup_author(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matched, _ = posts.lookup_author(posts.flatten_posts(_pages(spark, tables_dir), keep_includes=True))
+def lookup_author(spark: SparkSession, tables_dir: str, rejects_out=None) -> DataFrame:
+    """Posts with their author from the same page; posts whose author is not
+    listed there are written as rejects (page_id, position, tweet_id, reason)."""
+    matched, rejects = posts.lookup_author(posts.flatten_posts(_pages(spark, tables_dir), keep_includes=True))
+    _write_rejects(spark, rejects, "author-rejects", rejects_out)
     return matched.select("page_id", "position", "tweet_id", "author_id", "author_name", "author_verified")
 
 
@@ -369,7 +390,7 @@ def job_alert_text_classifier(spark: SparkSession, tables_dir: str, model_dir=No
 
     model = learning.train_job_alert_classifier(learning.job_alert_training_rows(_archive(spark, tables_dir)))
     path = model_dir or fresh_dir(spark, "job-alert-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     from pyspark.ml import PipelineModel
 
     return learning.score_job_alerts(PipelineModel.load(path), _parsed(spark, tables_dir))

@@ -40,6 +40,16 @@ def test_parse_matches_json(spark, wire):
     assert got == expected
 
 
+def test_rejects_are_written(spark, wire, scratch):
+    d, _, rejects = wire
+    out = f"{scratch}/rejects-{abs(hash(d))}"
+    jobs.split_concatenated_json(spark, d, rejects_out=f"{out}/split")
+    jobs.parse_json_records(spark, d, rejects_out=f"{out}/parse")
+    assert spark.read.parquet(f"{out}/split").count() == len(rejects["leftover_text"])
+    reasons = collections.Counter(r.reason for r in spark.read.parquet(f"{out}/parse").collect())
+    assert reasons == {k: len(v) for k, v in rejects.items() if k != "leftover_text" and v}
+
+
 def test_reject_summary(spark, wire):
     d, _, rejects = wire
     got = {r.reason: (r.rejects, r.lines) for r in jobs.wire_reject_summary(spark, d).collect()}
