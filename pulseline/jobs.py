@@ -219,8 +219,7 @@ def join_author_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_engagement_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = _archive(spark, tables_dir)
-    return facts.fact_engagement_hourly(dims.dim_properties(a), dims.dim_metrics(a), dims.dim_text(a))
+    return facts.fact_engagement_hourly_from_landing(_archive(spark, tables_dir))
 
 
 def fact_location_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

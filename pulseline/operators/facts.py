@@ -76,6 +76,28 @@ def fact_engagement_hourly(properties: DataFrame, metrics: DataFrame, text: Data
     )
 
 
+def fact_engagement_hourly_from_landing(landing: DataFrame) -> DataFrame:
+    """``fact_engagement_hourly`` when all dimensions are the same landed rows:
+    per-post sums and the number of non-NULL texts come from one scan and one
+    partial aggregate, then scale each job-alert row."""
+    per_post = (
+        landing.where(F.col("tweet_id").isNotNull())
+        .groupBy("tweet_id")
+        .agg(
+            F.sum("retweet_count").alias("_retweets"),
+            F.sum("like_count").alias("_likes"),
+            F.count("tweet_text").alias("_texts"),
+        )
+        .where(F.col("_texts") > 0)
+    )
+    alerts = filter_job_alerts(landing.select(*PROPERTIES)).select("tweet_id", *ENGAGEMENT_GROUP)
+    n = F.col("_texts")
+    return alerts.join(per_post, "tweet_id").groupBy(*ENGAGEMENT_GROUP).agg(
+        F.sum(n * F.col("_likes")).alias("like_count"),
+        F.sum(n * F.col("_retweets")).alias("retweet_count"),
+    )
+
+
 def fact_location_hourly(author: DataFrame, properties: DataFrame, metrics: DataFrame) -> DataFrame:
     """Retweets, likes, replies and row count of job alerts per place and hour,
     equal to grouping ``join_author_location``."""

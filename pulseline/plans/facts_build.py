@@ -31,9 +31,10 @@ def build_engagement_facts(spark: SparkSession, landing: DataFrame, database: st
 
     All three are planned over the same ``landing`` DataFrame, whose file
     listing is fixed when it is created, so they describe one snapshot."""
-    detail, hourly, located = build_facts_from_dimensions(
+    detail, _, located = build_facts_from_dimensions(
         dim_text(landing), dim_author(landing), dim_properties(landing), dim_metrics(landing)
     )
+    hourly = facts.fact_engagement_hourly_from_landing(landing)
     write_facts(spark, database, detail, hourly, located)
     return spark.table(f"`{database}`.`tweet_engagement_hour_processed`")
 

@@ -76,3 +76,13 @@ def test_repeated_landing_multiplies_detail_not_refresh(spark):
     posts = latest_capture_per_post(twice)
     detail_once, _, _ = facts.facts_from_posts(posts)
     assert detail_once.count() == 1
+
+
+def test_single_scan_hourly_fact_equals_dimension_form(spark, data_root):
+    from pulseline.sources import read_table
+    from tests.compare import rows_of
+
+    landed = read_table(spark, f"{data_root}/odd", "landing_archive")
+    a = facts.fact_engagement_hourly(dim_properties(landed), dim_metrics(landed), dim_text(landed))
+    b = facts.fact_engagement_hourly_from_landing(landed)
+    assert rows_of(tuple(r) for r in a.collect()) == rows_of(tuple(r) for r in b.collect())
