@@ -57,11 +57,17 @@ def connected_components(edges: DataFrame, max_rounds=1000) -> DataFrame:
     Every node's label starts as itself; each round takes the smallest label
     among the node and its neighbours, then jumps to the label of that label.
     Rounds stop when no label changes. Returns ``node, component, size`` with
-    the component named by its smallest node (code-point order)."""
+    the component named by its smallest node (code-point order).
+
+    Edges and labels are checkpointed hash-partitioned on the join key (a
+    checkpoint keeps its partitioning), so a round does not re-shuffle the
+    edge list to join it with the labels."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst")
     both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _persist_round(both)
-    labels = _persist_round(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    both = _persist_round(both.repartition(parts, "src"))
+    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    labels = _persist_round(labels.repartition(parts, "node"))
     for _ in range(max_rounds):
         nbr = (
             both.join(labels.select(F.col("node").alias("src"), "label"), "src")
@@ -81,7 +87,8 @@ def connected_components(edges: DataFrame, max_rounds=1000) -> DataFrame:
                 F.col("a.old").alias("old"),
             )
         )
-        labels = _persist_round(jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")))
+        changed = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
+        labels = _persist_round(changed.repartition(parts, "node"))
         if labels.where("changed").isEmpty():
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")

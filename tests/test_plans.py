@@ -31,6 +31,7 @@ def test_pushdown_and_pruning(spark, data_root):
     d = f"{data_root}/sf0.001"
     plan = _plan(jobs.fact_engagement_hourly(spark, d))
     assert "PushedFilters: [IsNotNull(tweet_type), IsNotNull(tweet_id)]" in plan
-    assert "ReadSchema: struct<tweet_id:string,tweet_text:string>" in plan
+    assert "ReadSchema: struct<tweet_id:string,tweet_text:string,retweet_count:int,like_count:int>" in plan
+    assert plan.count("FileScan parquet") == 2
     plan = _plan(jobs.dim_text(spark, d))
     assert "ReadSchema: struct<tweet_id:string,tweet_text:string,year:int,month:int,day:int,hour:int>" in plan
