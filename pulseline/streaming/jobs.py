@@ -145,22 +145,27 @@ def streaming_hourly_engagement_late_cutoff(spark: SparkSession, source: str, ro
     return spark.read.parquet(table).select("hour_start", "records", "likes", "late_dropped")
 
 
-def streaming_latest_post_state(spark: SparkSession, source: str, root: str, available_now=True, max_files_per_trigger=None, buckets=16) -> DataFrame:
+def streaming_latest_post_state(spark: SparkSession, source: str, root: str, table: str, available_now=True, max_files_per_trigger=None) -> DataFrame:
     """A table with one row per post holding its greatest landing row.
 
-    Choosing the greatest row is order-free and idempotent, so each micro-batch
-    merges straight into the touched buckets of the table with no streaming
-    state: any split into batches, replay or restart gives the same table."""
+    The table is partitioned by the post's UTC hour. Each micro-batch rewrites
+    only the hours its posts fall in (and the hours a re-captured post leaves,
+    found through a post-to-hour index bucketed by tweet_id), so the cost of a
+    batch follows its own posts, not the size of the state. Choosing the
+    greatest row is order-free and idempotent: any split into batches, replay
+    or restart gives the same table."""
+    from pulseline.streaming.refresh import apply_to_posts, create_posts_table, with_dynamic_overwrite
+
     parsed, _, _ = _parse_lines(wire_stream(spark, source, max_files_per_trigger))
     rows = landing_from_wire(parsed)
-    table = f"{root}/posts"
+    create_posts_table(spark, table)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, "tweet_id", lambda r: greatest_per_key(r, "tweet_id", COUNTERS), buckets)
+        with_dynamic_overwrite(batch.sparkSession, lambda: apply_to_posts(batch, batch_id, table, f"{root}/post_hours"))
 
     q = _start(rows.writeStream.foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()
     drain(q)
-    return spark.read.parquet(table).select(*LANDING_COLUMNS)
+    return spark.table(table).select(*LANDING_COLUMNS)
 
 
 # -- jobs over a tables folder ----------------------------------------------------
@@ -192,7 +197,11 @@ def run_streaming_hourly_engagement_late_cutoff(spark: SparkSession, tables_dir:
 
 
 def run_streaming_latest_post_state(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:
-    return streaming_latest_post_state(spark, _source(tables_dir), root or fresh_dir(spark, "latest-state"))
+    db = fresh_database("state")
+    wh.create_database(spark, db, f"{work_root(spark)}/databases/{db}")
+    return streaming_latest_post_state(
+        spark, _source(tables_dir), root or fresh_dir(spark, "latest-state"), f"`{db}`.`posts_latest`"
+    )
 
 
 def run_incremental_fact_refresh(spark: SparkSession, tables_dir: str, root=None) -> DataFrame:

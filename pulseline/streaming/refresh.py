@@ -61,6 +61,11 @@ def _shapes(spark: SparkSession):
     return shapes
 
 
+def create_posts_table(spark: SparkSession, table: str) -> None:
+    """An hour-partitioned table of landing rows, one row per post."""
+    _create_partitioned(spark, table, spark.createDataFrame([], LANDING))
+
+
 def create_refresh_tables(spark: SparkSession, database: str) -> None:
     shapes = _shapes(spark)
     for name, table in _tables(database).items():
@@ -100,19 +105,8 @@ def _replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> N
 def refresh_batch(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
     """Apply one micro-batch of landing rows (INT counters) to the post table,
     dimensions and facts of ``database``; the archive and the post-to-hour
-    index live under ``root``. Partition overwrites are dynamic for the
-    duration of the batch; the session's own setting is restored after."""
-    spark = batch.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        _refresh(batch, batch_id, database, root)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    index live under ``root``."""
+    with_dynamic_overwrite(batch.sparkSession, lambda: _refresh(batch, batch_id, database, root))
 
 
 def _previous_hours(spark: SparkSession, index: str, ids: DataFrame):
@@ -125,34 +119,59 @@ def _previous_hours(spark: SparkSession, index: str, ids: DataFrame):
     return rows.select(*HOUR_KEY).distinct().collect()
 
 
-def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
+def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str):
+    """Merge landing rows into an hour-partitioned table holding one row per
+    post (greatest counters) and return ``(fresh, hours)``: the new rows of the
+    touched hours and those hours. ``index`` is the post-to-hour index folder.
+    The caller sets dynamic partition overwrite."""
     spark = batch.sparkSession
-    tables = _tables(database)
-    index = f"{root}/post_hours"
-    batch = batch.select(*LANDING_COLUMNS).persist()
-    write_batch(wh.by_hour(batch), f"{root}/archive", batch_id, partition_by=HOUR_KEY)
-    best = greatest_per_key(batch, "tweet_id", COUNTERS)
+    best = greatest_per_key(batch.select(*LANDING_COLUMNS), "tweet_id", COUNTERS)
     ids = best.select("tweet_id")
     hours = best.select(*HOUR_KEY).distinct().collect()
     hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids)}.values())
     if not hours:
-        batch.unpersist()
-        return
-    current = spark.table(tables[POSTS_TABLE]).where(_hour_predicate(hours))
+        return None, []
+    current = spark.table(posts_table).where(_hour_predicate(hours))
     ensure_checkpoint_dir(spark)
     fresh = greatest_per_key(current.select(*LANDING_COLUMNS).unionByName(best), "tweet_id", COUNTERS)
     fresh = fresh.checkpoint(eager=True)
-    outputs = {POSTS_TABLE: fresh}
-    outputs.update({name: build(fresh) for name, build in DIMENSION_BUILDERS.items()})
-    outputs.update(dict(zip(FACT_TABLES, facts_from_posts(fresh))))
-    wh.run_together(
-        (lambda n=name, df=df: _replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
-    )
+    _replace_hours(spark, posts_table, fresh, hours)
     moved = fresh.join(ids, "tweet_id", "left_semi").select("tweet_id", *HOUR_KEY, F.lit(int(batch_id)).alias("_version"))
     upsert_by_key(moved, index, "tweet_id", lambda r: greatest_per_key(r, "tweet_id", ["_version"]), INDEX_BUCKETS)
+    return fresh, hours
+
+
+def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
+    spark = batch.sparkSession
+    tables = _tables(database)
+    batch = batch.select(*LANDING_COLUMNS).persist()
+    write_batch(wh.by_hour(batch), f"{root}/archive", batch_id, partition_by=HOUR_KEY)
+    fresh, hours = apply_to_posts(batch, batch_id, tables[POSTS_TABLE], f"{root}/post_hours")
+    if hours:
+        outputs = {name: build(fresh) for name, build in DIMENSION_BUILDERS.items()}
+        outputs.update(dict(zip(FACT_TABLES, facts_from_posts(fresh))))
+        wh.run_together(
+            (lambda n=name, df=df: _replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
+        )
     batch.unpersist()
 
 
+def with_dynamic_overwrite(spark: SparkSession, action) -> None:
+    """Run ``action`` with dynamic partition overwrite, restoring the
+    session's own setting after. Inside ``foreachBatch`` pass the batch's own
+    session (``batch.sparkSession``): writes there do not see the outer one."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        action()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def landing_stream(spark: SparkSession, archive_source: str, capture_source: str, max_files_per_trigger=None) -> DataFrame:
     """Landed rows as one stream: archive rows and latest-capture rows (text
     counters read as integers)."""
