@@ -96,22 +96,41 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", archive).parquet(archive).select(*LANDING_COLUMNS)
 
 
-def streaming_dedup_posts(spark: SparkSession, source: str, root: str, available_now=True, max_files_per_trigger=None, buckets=16) -> DataFrame:
+def streaming_dedup_posts(spark: SparkSession, source: str, root: str, table=None, available_now=True, max_files_per_trigger=None) -> DataFrame:
     """First delivery of every post and how often it was delivered.
 
     A streaming aggregate keeps, per tweet_id, the smallest (arrival, line,
-    position) and the delivery count in the checkpointed state store; each
-    micro-batch upserts only the posts it changed into the bucketed table."""
+    position) and the delivery count in the checkpointed state store. Each
+    micro-batch upserts the posts it changed into a table partitioned by the
+    hour of first arrival, rewriting only the hours those posts are in."""
+    from pulseline.functions import hour_parts
+    from pulseline.streaming.refresh import create_keyed_table, upsert_by_hour, with_dynamic_overwrite
+
     parsed, _, _ = _parse_lines(wire_stream(spark, source, max_files_per_trigger))
     agg = first_deliveries(parsed)
-    table = f"{root}/first_delivery"
+    target = table or f"`{_own_database(spark, 'dedup')}`.`first_delivery`"
+    shaped = agg.select("*", *hour_parts(F.col("received_at")))
+    create_keyed_table(spark, target, shaped)
+
+    def combine(rows):
+        return greatest_per_key(rows, "tweet_id", ["deliveries"])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, "tweet_id", lambda rows: greatest_per_key(rows, "tweet_id", ["deliveries"]), buckets)
+        batch = batch.select("*", *hour_parts(F.col("received_at")))
+        with_dynamic_overwrite(
+            batch.sparkSession,
+            lambda: upsert_by_hour(batch, batch_id, target, f"{root}/first_delivery_hours", "tweet_id", combine),
+        )
 
     q = _start(agg.writeStream.outputMode("update").foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()
     drain(q)
-    return spark.read.parquet(table).select("tweet_id", "line_id", "position", "received_at", "deliveries")
+    return spark.table(target).select("tweet_id", "line_id", "position", "received_at", "deliveries")
+
+
+def _own_database(spark: SparkSession, label: str) -> str:
+    db = fresh_database(label)
+    wh.create_database(spark, db, f"{work_root(spark)}/databases/{db}")
+    return db
 
 
 def streaming_hourly_engagement_late_cutoff(spark: SparkSession, source: str, root: str, available_now=True, max_files_per_trigger=None, allowed_hours=2) -> DataFrame:

@@ -61,6 +61,12 @@ def _shapes(spark: SparkSession):
     return shapes
 
 
+def create_keyed_table(spark: SparkSession, table: str, like: DataFrame) -> None:
+    """An hour-partitioned table shaped like ``like`` (which carries the hour
+    parts), for ``upsert_by_hour``."""
+    _create_partitioned(spark, table, like)
+
+
 def create_posts_table(spark: SparkSession, table: str) -> None:
     """An hour-partitioned table of landing rows, one row per post."""
     _create_partitioned(spark, table, spark.createDataFrame([], LANDING))
@@ -109,38 +115,54 @@ def refresh_batch(batch: DataFrame, batch_id: int, database: str, root: str) ->
     with_dynamic_overwrite(batch.sparkSession, lambda: _refresh(batch, batch_id, database, root))
 
 
-def _previous_hours(spark: SparkSession, index: str, ids: DataFrame):
-    """Hours where the posts in ``ids`` currently sit, read from the touched
+def _previous_hours(spark: SparkSession, index: str, ids: DataFrame, key: str):
+    """Hours where the keys in ``ids`` currently sit, read from the touched
     index buckets only."""
     if not path_exists(spark, index):
         return []
-    buckets = [r[0] for r in ids.select(key_bucket("tweet_id", INDEX_BUCKETS)).distinct().collect()]
-    rows = spark.read.parquet(index).where(F.col("_bucket").isin(buckets)).join(ids, "tweet_id", "left_semi")
+    buckets = [r[0] for r in ids.select(key_bucket(key, INDEX_BUCKETS)).distinct().collect()]
+    rows = spark.read.parquet(index).where(F.col("_bucket").isin(buckets)).join(ids, key, "left_semi")
     return rows.select(*HOUR_KEY).distinct().collect()
 
 
-def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str):
-    """Merge landing rows into an hour-partitioned table holding one row per
-    post (greatest counters) and return ``(fresh, hours)``: the new rows of the
-    touched hours and those hours. ``index`` is the post-to-hour index folder.
-    The caller sets dynamic partition overwrite."""
+def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key: str, combine):
+    """Merge rows into an hour-partitioned table that holds one row per ``key``.
+
+    ``combine(rows)`` picks one row per key and must be idempotent (greatest
+    by some order). Only the hours of the batch's rows and the hours those keys
+    sat in before (from a post-to-hour index bucketed by key) are read and
+    rewritten; hours left empty are dropped. Returns ``(fresh, hours)``. The
+    caller sets dynamic partition overwrite on the batch's session."""
     spark = batch.sparkSession
-    best = greatest_per_key(batch.select(*LANDING_COLUMNS), "tweet_id", COUNTERS)
-    ids = best.select("tweet_id")
+    cols = spark.table(table).columns
+    best = combine(batch.select(*cols))
+    ids = best.select(key)
     hours = best.select(*HOUR_KEY).distinct().collect()
-    hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids)}.values())
+    hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids, key)}.values())
     if not hours:
         return None, []
-    current = spark.table(posts_table).where(_hour_predicate(hours))
+    current = spark.table(table).where(_hour_predicate(hours))
     ensure_checkpoint_dir(spark)
-    fresh = greatest_per_key(current.select(*LANDING_COLUMNS).unionByName(best), "tweet_id", COUNTERS)
-    fresh = fresh.checkpoint(eager=True)
-    _replace_hours(spark, posts_table, fresh, hours)
-    moved = fresh.join(ids, "tweet_id", "left_semi").select("tweet_id", *HOUR_KEY, F.lit(int(batch_id)).alias("_version"))
-    upsert_by_key(moved, index, "tweet_id", lambda r: greatest_per_key(r, "tweet_id", ["_version"]), INDEX_BUCKETS)
+    fresh = combine(current.select(*cols).unionByName(best)).checkpoint(eager=True)
+    _replace_hours(spark, table, fresh, hours)
+    moved = fresh.join(ids, key, "left_semi").select(key, *HOUR_KEY, F.lit(int(batch_id)).alias("_version"))
+    upsert_by_key(moved, index, key, lambda r: greatest_per_key(r, key, ["_version"]), INDEX_BUCKETS)
     return fresh, hours
 
 
+def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str):
+    """Merge landing rows into the hour-partitioned one-row-per-post table
+    (greatest counters wins); returns ``(fresh, hours)``."""
+    return upsert_by_hour(
+        batch.select(*LANDING_COLUMNS),
+        batch_id,
+        posts_table,
+        index,
+        "tweet_id",
+        lambda rows: greatest_per_key(rows, "tweet_id", COUNTERS),
+    )
+
+
 def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
     spark = batch.sparkSession
     tables = _tables(database)

@@ -175,12 +175,13 @@ def test_stream_states_equal_batch(spark, tables, scratch, wire_parts):
     parsed, _, _ = wire_records(read_table(spark, tables, "wire_lines"))
     src, rest = _partial_then_full(scratch, wire_parts)
     roots = {k: fresh(scratch, k) for k in ("dedup", "state", "late")}
-    streams.streaming_dedup_posts(spark, src, roots["dedup"], max_files_per_trigger=1)
+    dedup_table = f"dedup_{uuid.uuid4().hex[:8]}"
+    streams.streaming_dedup_posts(spark, src, roots["dedup"], dedup_table, max_files_per_trigger=1)
     state_table = f"state_{uuid.uuid4().hex[:8]}"
     streams.streaming_latest_post_state(spark, src, roots["state"], state_table, max_files_per_trigger=1)
     streams.streaming_hourly_engagement_late_cutoff(spark, src, roots["late"], max_files_per_trigger=1)
     _add(rest, src)
-    dedup = streams.streaming_dedup_posts(spark, src, roots["dedup"], max_files_per_trigger=1)
+    dedup = streams.streaming_dedup_posts(spark, src, roots["dedup"], dedup_table, max_files_per_trigger=1)
     same(dedup, jobs.streaming_dedup_posts_batch(spark, tables))
     state = streams.streaming_latest_post_state(spark, src, roots["state"], state_table, max_files_per_trigger=1)
     same(state, latest_capture_per_post(landing_from_wire(parsed)))
