@@ -79,12 +79,12 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
         tokenizer = load_tokenizer(definition)
         top = max(tokenizer.get_vocab().values())
         table = pa.array([tokenizer.id_to_token(i) for i in range(top + 1)] + [None])
-        for batch in batches:
+        for batch in pieces(batches, "ids"):
             lists = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
             ids = pc.fill_null(lists.flatten(), -1).to_numpy()
-            ids = np.where((ids < 0) | (ids > top), top + 1, ids)
+            ids = np.where((ids < 0) | (ids > top), np.int32(top + 1), ids)
             offsets = lists.offsets.to_numpy()
-            spelled = pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), table.take(pa.array(ids)))
+            spelled = pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), table.take(pa.array(ids, pa.int32())))
             text = pc.binary_join(pc.cast(spelled, pa.list_(pa.string())), " ") if not spelled.values.null_count else pa.array([" ".join(p for p in x if p is not None) for x in spelled.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, text], ["doc_id", "ids", "decoded"])
 
