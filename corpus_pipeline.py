@@ -1,10 +1,58 @@
-"""Cleans a document corpus for language-model training, stage by stage."""
+"""Turns raw documents into clean, tokenised training text, stage by stage.
 
-from pulseline.llm import bpe
+Each stage takes the documents that the stage before it kept and returns them in
+the same columns; the last one returns tokens. Between stages the documents are
+written to the shared work folder, so a failed stage repeats alone."""
 
-STAGES = []
+import os
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def run(spark, sf_dir):
+from pulseline.llm import bpe, contamination, near_duplicates, pii, quality
+from pulseline.llm.tables import written
+from pulseline.sources import read_table
+
+
+def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that the quality classifier rejects."""
+    return quality.keep_good(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the first document of each group of near duplicates."""
+    return near_duplicates.one_of_each_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that hold a benchmark item."""
+    return contamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replaces personal data in the texts by its kind."""
+    return pii.masked_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encodes the texts; the digest of the decoded text lets a reader of the
+    tokens verify them."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.decode(bpe.encode(docs, path), path).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+STAGES = [
+    ("quality classifier", keep_good_text),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("personal data", mask_personal_data),
+    ("tokens", tokenise),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the ``documents`` table under ``sf_dir``."""
-    return bpe.token_digests(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

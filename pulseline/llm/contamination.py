@@ -7,6 +7,8 @@ found, Myers' bit-parallel edit distance decides on the item as a whole. Both
 sides are compared as lower-case words with single spaces."""
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -114,45 +116,65 @@ def whole_words(text: str, start: int, end: int, budget: int) -> bool:
     return budget > 0 or (start == 0 or text[start - 1] == " ") and (end == len(text) or text[end] == " ")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row for each place in ``docs`` that holds an item of ``benchmark``
-    within ``error_share`` of its characters: ``doc_id``, ``item_id``,
-    ``first_word`` and ``n_words`` of the place, ``distance`` in characters.
+def item_blocks(benchmark: DataFrame, min_words: int, block_chars: int) -> Iterator[list[tuple]]:
+    """The items as (id, normalised text), in blocks of about ``block_chars``.
 
     Items of fewer than ``min_words`` words are everyday phrases and take no
     part; nor do null or empty texts. Items with equal words are one item, named
-    by its smallest id. The benchmark goes to the tasks in blocks of about
-    ``block_chars`` characters, each with a pass over the documents, so a
-    benchmark of any size is searched whole in bounded memory."""
+    by its smallest id."""
     normal = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " "))
     items = benchmark.select("item_id", "text", normal.alias("words")).where(F.size(F.split("words", " ")) >= min_words)
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id"), F.min("text").alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // block_chars + 1
-    kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    schema = f"doc_id {kind}, item_id {item_kind}, first_word long, n_words long, distance int"
-    out = None
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).select("item_id", "text").toLocalIterator()
-        found = docs.select("doc_id", "text").mapInArrow(search_for([(r.item_id, words_only(r.text)) for r in rows], error_share), schema)
-        out = found if out is None else out.unionByName(found)
-    return out
-
-
-def search_for(items: list[tuple], error_share: float):
-    def run(batches):
-        automaton, ready = searcher(items, error_share)
-        for part in pieces(batches):
-            rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                if ready and text:
-                    rows += [(doc_id, *leak) for leak in leaks(words_only(text), automaton, ready)]
-            if rows:
-                ids, item_ids, *numbers = zip(*rows)
-                kinds = (pa.int64(), pa.int64(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(ids, part["doc_id"].type), pa.array(item_ids), *map(pa.array, numbers, kinds)], ["doc_id", "item_id", "first_word", "n_words", "distance"])
-
-    return run
+        yield [(r.item_id, words_only(r.text)) for r in rows]
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """One row for each place in ``docs`` that holds an item of ``benchmark``
+    within ``error_share`` of its characters: ``doc_id``, ``item_id``,
+    ``first_word`` and ``n_words`` of the place, ``distance`` in characters.
+
+    ``item_blocks`` says which items take part. Each block goes to the tasks
+    with a pass over the documents of its own, so a benchmark of any size is
+    searched whole in bounded memory. Null and empty texts hold nothing."""
+    names = ["doc_id", "item_id", "first_word", "n_words", "distance"]
+
+    def search_for(items):
+        def run(batches):
+            automaton, ready = searcher(items, error_share)
+            for part in pieces(batches):
+                rows = []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                    if ready and text:
+                        rows += [(doc_id, *leak) for leak in leaks(words_only(text), automaton, ready)]
+                if rows:
+                    kinds = (part["doc_id"].type, None, pa.int64(), pa.int64(), pa.int32())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+
+        return run
+
+    kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    schema = f"doc_id {kind}, item_id {item_kind}, first_word long, n_words long, distance int"
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.unionByName, [texts.mapInArrow(search_for(x), schema) for x in item_blocks(benchmark, min_words, block_chars)])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows of ``docs`` that hold no item of ``benchmark``, with all their
+    columns; places are found as in ``find_contamination``."""
+
+    def clean_of(items):
+        def run(batches):
+            automaton, ready = searcher(items, error_share)
+            for part in pieces(batches):
+                held = [bool(ready and t and leaks(words_only(t), automaton, ready)) for t in part["text"].to_pylist()]
+                yield part.filter(pa.array([not h for h in held], pa.bool_()))
+
+        return run
+
+    return reduce(lambda d, x: d.mapInArrow(clean_of(x), d.schema), item_blocks(benchmark, min_words, block_chars), docs)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,6 +198,21 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[last:]]) if out else text
 
 
+def masked_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with each piece of personal data in ``text`` replaced by its kind
+    in angle brackets. All rows and columns stay; a null text stays null."""
+
+    def run(batches):
+        for part in pieces(batches):
+            texts = []
+            for text in part["text"].to_pylist():
+                base = plain_spans(text) if text else []
+                texts.append(text and mask(text, base + disguised_spans(text, base)))
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, part["text"].type))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds e-mail addresses, IP addresses, card numbers
     and phone numbers, without the texts themselves."""

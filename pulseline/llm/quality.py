@@ -146,6 +146,18 @@ def score(docs: DataFrame, network: Network) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def keep_good(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with all
+    their columns."""
+
+    def run(batches):
+        pairs = network.pairs()
+        for part in pieces(batches, limit=SCORE_BYTES):
+            yield part.filter(pa.array(network.score(part["text"], pairs) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every document with a network learned from the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
