@@ -54,45 +54,37 @@ def pagerank(edges: DataFrame, damping=0.85, tolerance=1e-13, max_rounds=1000) -
 def connected_components(edges: DataFrame, max_rounds=1000) -> DataFrame:
     """Connected components of an undirected graph given as ``src, dst``.
 
-    Every node's label starts as itself; each round takes the smallest label
-    among the node and its neighbours, then jumps to the label of that label.
-    Rounds stop when no label changes. Returns ``node, component, size`` with
-    the component named by its smallest node (code-point order).
-
-    Edges and labels are checkpointed hash-partitioned on the join key (a
-    checkpoint keeps its partitioning), so a round does not re-shuffle the
-    edge list to join it with the labels."""
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    e = edges.select("src", "dst")
-    both = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = _persist_round(both.repartition(parts, "src"))
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _persist_round(labels.repartition(parts, "node"))
+    Returns ``node, component, size`` with the component named by its smallest
+    node. Edges are re-hung by alternating large and small stars: a node's
+    larger neighbours, then its smaller ones, are hung on the smallest node in
+    sight, until each node hangs on its component's smallest and nothing moves.
+    The smallest neighbour is a partial aggregate. It is checkpointed before the
+    edges are joined with it, so that adaptive execution can split the join of a
+    node that holds a large share of all edges."""
+    pairs = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    alone = pairs.where(F.col("src") == F.col("dst")).select("src").distinct()
+    links = pairs.where(F.col("src") != F.col("dst"))
+    links = _persist_round(links.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    before = None
     for _ in range(max_rounds):
-        nbr = (
-            both.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("nl"))
-            .withColumnRenamed("dst", "node")
-        )
-        hooked = labels.join(nbr, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        jumped = (
-            hooked.alias("a")
-            .join(hooked.select(F.col("node").alias("bn"), F.col("label").alias("bl")), F.col("a.label") == F.col("bn"), "left")
-            .select(
-                "node",
-                F.least(F.col("a.label"), F.coalesce("bl", F.col("a.label"))).alias("label"),
-                F.col("a.old").alias("old"),
-            )
-        )
-        changed = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
-        labels = _persist_round(changed.repartition(parts, "node"))
-        if labels.where("changed").isEmpty():
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
-    raise RuntimeError(f"Components did not settle within {max_rounds} rounds")
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            break
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = _persist_round(both.groupBy("a").agg(F.min("b").alias("m")))
+        large = links.join(least.withColumnRenamed("a", "b"), "b").select("a", F.least("b", "m").alias("b"))
+        large = _persist_round(large.distinct())
+        least = _persist_round(large.groupBy("a").agg(F.min("b").alias("m")))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        links = _persist_round(small.union(least).distinct())
+    else:
+        raise RuntimeError(f"Components did not settle within {max_rounds} rounds")
+    hung = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    lone = alone.join(hung.union(roots), alone.src == F.col("node"), "left_anti").select("src", F.col("src").alias("component"))
+    labels = hung.union(roots).union(lone)
+    return labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("node", "component", "size")
 
 
 def mention_graph(edges: DataFrame) -> DataFrame:
