@@ -4,10 +4,11 @@ Every pair at or above the threshold is found, none is guessed:
 
 1. Documents with equal sets of n-grams form a class; only classes are compared.
 2. Two sets that are similar enough share a gram among each one's first few in
-   hash order. Classes with such a gram and a size in the same band, or in
-   neighbouring ones, meet in a tile.
-3. A hashed bitmap stands for each set. Bits that differ cannot be shared grams,
-   so their count bounds the overlap from above; most pairs end here.
+   one fixed order, rare grams before common ones. Classes with such a gram and
+   a size in the same band, or in neighbouring ones, meet in a tile.
+3. A hashed bitmap stands for each set. Each bit that differs takes a gram that
+   is not shared, so their count bounds the overlap from above; most pairs end
+   here.
 4. What is left is decided by intersecting the sorted sets.
 
 A tile never gives all its pairs. Its classes are first compared with the tile's
@@ -28,27 +29,64 @@ from pulseline.operators.graph import connected_components
 from pulseline.sources import read_table
 
 SHINGLE_BYTES = 2 << 20
+COUNTED_AT_ONCE = 4_000_000
+COMMON_GRAMS = 200_000
 
 
-def bitmap(grams: np.ndarray) -> bytes:
-    """One bit for each hashed gram; at least two bits for each gram of the set,
-    a power of two, so that bitmaps fold onto shorter ones."""
-    bits = max(64, 1 << int(2 * len(grams) - 1).bit_length())
-    marks = np.zeros(bits, bool)
-    marks[grams & (bits - 1)] = True
-    return np.packbits(marks, bitorder="little").tobytes()
+def common_grams(docs: DataFrame, width: int) -> np.ndarray:
+    """Hashes of the grams that most documents share, at most ``COMMON_GRAMS``.
+
+    Each task counts the grams of the texts that it holds at a time and passes on
+    those that repeat. The list only decides which grams are looked at last, so
+    results don't depend on it."""
+
+    def run(batches):
+        held, size = [], 0
+        for part in pieces(batches, limit=SHINGLE_BYTES):
+            held += shingle_sets(part["text"], width)
+            size = sum(map(len, held))
+            if size >= COUNTED_AT_ONCE:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    def counted(sets):
+        grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= 3
+        return pa.RecordBatch.from_arrays([pa.array(grams[often]), pa.array(counts[often])], ["gram", "count"])
+
+    totals = docs.select("text").mapInArrow(run, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    rows = totals.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).select("gram").toPandas()
+    return np.sort(rows["gram"].to_numpy(np.int64))
+
+
+def parities(grams: np.ndarray) -> bytes:
+    """A bitmap of hashed places; a bit says whether an odd number of the set's
+    grams falls there. It has half a bit to one bit for each gram, a power of
+    two, so that a bitmap folds onto a shorter one."""
+    bits = max(64, 1 << int(len(grams)).bit_length() - 1)
+    odd = np.bincount(grams & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, set size ``n``, a 128-bit ``name`` of the set, its
-    first grams in hash order (``heads``) and its ``bitmap``."""
+    first grams in hash order, common ones last (``heads``), and its ``bitmap``."""
+    common = common_grams(docs, width)
+
+    def first(grams):
+        count = len(grams) - -(-percent * len(grams) // 100) + 1
+        if len(common) and len(grams):
+            last = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+            grams = np.concatenate([grams[~last][:count], grams[last][:count]])
+        return grams[:count]
 
     def run(batches):
         for part in pieces(batches, limit=SHINGLE_BYTES):
             sets = shingle_sets(part["text"], width)
             names = [np.array([g.sum(), np.bitwise_xor.reduce(g * (g >> 7 | 1))], np.int64).tobytes() for g in sets]
-            heads = [g[: len(g) - -(-percent * len(g) // 100) + 1] for g in sets]
-            arrays = [part["doc_id"], pa.array([len(g) for g in sets], pa.int64()), pa.array(names, pa.binary()), pa.array(heads, pa.list_(pa.int64())), pa.array([bitmap(g) if len(g) else b"" for g in sets], pa.binary())]
+            arrays = [part["doc_id"], pa.array([len(g) for g in sets], pa.int64()), pa.array(names, pa.binary()), pa.array(map(first, sets), pa.list_(pa.int64())), pa.array(map(parities, sets), pa.binary())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n", "name", "heads", "bitmap"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, name binary, heads array<long>, bitmap binary")
@@ -63,7 +101,7 @@ def plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
             keep = []
             for a, b, n, m in zip(*(batch[c].to_pylist() for c in ("bits_a", "bits_b", "n_a", "n_b"))):
                 x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-                y = np.bitwise_or.reduce(y.reshape(-1, len(x)), axis=0)
+                y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
                 apart = int(np.bitwise_count(x ^ y).sum())
                 keep.append((n + m - apart) * 100 >= percent * (n + m + apart))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
