@@ -11,8 +11,8 @@ Every pair at or above the threshold is found, none is guessed:
    here.
 4. What is left is decided by intersecting the sorted sets.
 
-A tile never gives all its pairs. Its classes are first compared with the tile's
-smallest class; afterwards only classes that are still unconnected meet, so a
+A tile never gives all its pairs. Its classes are first compared with the one
+that has the fewest rare grams; afterwards only classes that are still unconnected meet, so a
 group of thousands of copies costs about one comparison for each copy."""
 
 import math
@@ -65,7 +65,7 @@ def parities(grams: np.ndarray) -> bytes:
     """A bitmap of hashed places; a bit says whether an odd number of the set's
     grams falls there. It has half a bit to one bit for each gram, a power of
     two, so that a bitmap folds onto a shorter one."""
-    bits = max(64, 1 << int(len(grams)).bit_length() - 1)
+    bits = max(64, 1 << max(len(grams).bit_length() - 1, 0))
     odd = np.bincount(grams & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -155,15 +155,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # A set and its partner differ in size by the threshold at most, which is
     # less than one band; so every class stands in its own band and the next.
     band = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / percent) + 1e-6)).cast("int")
-    cells = heads.select("doc_id", "n", F.explode("heads").alias("gram"), band.alias("band"))
+    cells = heads.select("doc_id", "n", F.posexplode("heads").alias("at", "gram"), band.alias("band"))
     shared = cells.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("gram")
-    cells = cells.join(shared, "gram").select("doc_id", "n", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    cells = cells.join(shared, "gram").select("doc_id", "n", "at", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     cells = written(cells, "tiles")
     bitmaps = written(heads.select("doc_id", "n", "bitmap"), "bitmaps")
 
+    # In the tile of the first gram that two sets share, neither's grams before it
+    # are shared. Pairs that this rules out in every tile are below the threshold.
+    fits = F.least(F.expr("n_a - at_a"), F.expr("n_b - at_b")) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    side = lambda df, x: df.select(*tile, *[F.col(c).alias(f"{c}_{x}") for c in df.columns if c not in tile])
     tile = ["gram", "band"]
-    first = written(cells.groupBy(*tile).agg(F.min("doc_id").alias("a")), "first")
-    star = first.join(cells.withColumnRenamed("doc_id", "b"), tile).where("a < b").select("a", "b").distinct()
+
+    # The class with the fewest rare grams is likely what the others were copied from.
+    centre = cells.groupBy(*tile).agg(F.min(F.struct("at", "doc_id", "n")).alias("c")).select(*tile, "c.*")
+    star = side(written(centre, "centres"), "a").join(side(cells, "b"), tile).where(fits & (F.col("doc_id_a") != F.col("doc_id_b")))
+    star = star.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
     close = written(plausible(star, bitmaps, percent), "pairs")
 
     def apart(links):
@@ -172,9 +179,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         placed = cells.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         mixed = placed.groupBy(*tile).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         open_ = written(placed.join(written(mixed.select(*tile), "mixed"), tile), "open")
-        a, b = (open_.select(*tile, *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component")]) for x in "ab")
-        fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        rest = a.join(b, tile).where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & fits)
+        rest = side(open_, "a").join(side(open_, "b"), tile).where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & fits)
         return rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
     close = written(close.union(plausible(apart(close), bitmaps, percent)), "pairs")
