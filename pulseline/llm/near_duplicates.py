@@ -28,8 +28,8 @@ from pulseline.llm.tables import written
 from pulseline.operators.graph import connected_components
 from pulseline.sources import read_table
 
-SHINGLE_BYTES = 2 << 20
-COUNTED_AT_ONCE = 4_000_000
+SHINGLE_BYTES = 1 << 19
+COUNTED_AT_ONCE = 2_000_000
 COMMON_GRAMS = 200_000
 
 

@@ -21,7 +21,7 @@ CHUNK = 256
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 20_000
 EPOCHS = 12
-SCORE_BYTES = 2 << 20
+SCORE_BYTES = 1 << 19
 
 
 class Network:
