@@ -14,7 +14,7 @@ def _persist_round(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping=0.85, tolerance=1e-13, max_rounds=1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping=0.85, tolerance=1e-11, max_rounds=1000) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     ``edges`` has ``src, dst, weight``. The fixed point r = (1-d)/N + d (M r +

@@ -15,7 +15,7 @@ from pulseline.schemas import WIRE_FIELDS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Deepest nesting of objects inside one record that the splitter follows.
-MAX_DEPTH = 8
+MAX_DEPTH = 128
 
 
 def _object_pattern(depth: int) -> str:

@@ -37,10 +37,10 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str):
     return writer.trigger(processingTime=processing_time)
 
 
-def stream_lines_to_table(spark: SparkSession, source: str, table: str, checkpoint: str, processing_time="2 seconds") -> DataFrame:
+def stream_lines_to_table(spark: SparkSession, source: str, table: str, checkpoint: str, processing_time="2 seconds", max_files_per_trigger=None) -> DataFrame:
     """Append raw lines, unchanged, to a catalog table every ``processing_time``;
     the file sink's commit log makes the table exactly-once across restarts."""
-    lines = wire_stream(spark, source, max_files_per_trigger=1)
+    lines = wire_stream(spark, source, max_files_per_trigger)
     q = (
         lines.writeStream.format("parquet")
         .outputMode("append")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseline import jobs
 from pulseline.functions import hour_parts, metrics_by_position, parse_instant
+from pulseline.sources.wire import split_concatenated_json
 from tests import brute
 
 SCALES = ["odd", "sf0.001"]
@@ -197,3 +198,12 @@ def test_edge_cases_built_here(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [(2023, 12, 31, 23), (2025, 6, 2, 7)] + [(None,) * 4] * 3
+
+
+def test_split_follows_deep_nesting(spark):
+    # A made-up line: records of several depths, each followed by another.
+    records = ['{"a": ' * depth + "1" + "}" * depth for depth in (1, 10, 100, 2)]
+    lines = spark.createDataFrame([(1, "".join(records))], "line_id long, value string")
+    found, rejects = split_concatenated_json(lines)
+    assert [r.record for r in found.orderBy("position").collect()] == records
+    assert rejects.count() == 0
