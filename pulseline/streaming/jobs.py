@@ -19,7 +19,7 @@ from pulseline.schemas import COUNTERS, LANDING, LANDING_COLUMNS, WIRE_LINE
 from pulseline.session import fresh_database, fresh_dir, work_root
 from pulseline.sources.tables import stream_path
 from pulseline.sources.wire import parse_json_records, split_concatenated_json
-from pulseline.streaming.sinks import BATCH_COLUMN, drain, upsert_by_key, write_batch
+from pulseline.streaming.sinks import BATCH_COLUMN, drain, path_exists, upsert_by_key, write_batch
 
 
 def wire_stream(spark: SparkSession, source: str, max_files_per_trigger=None) -> DataFrame:
@@ -64,8 +64,9 @@ def ingest_wire_stream(spark: SparkSession, source: str, root: str, landing_tabl
     Per micro-batch: split and parse once, append landing rows to the hourly
     archive ``<root>/archive`` and rejects to ``<root>/rejects`` (each batch in
     its own ``ingest_batch`` sub-partition, so a replay rewrites instead of
-    duplicating). When the input is used up, the landing table is replaced
-    with every row the stream has landed, and returned with INT counters."""
+    duplicating). When the input is used up, the landing table is replaced with
+    the rows that this run landed; without new rows it stays as it is. Returns
+    every row that the stream has landed so far, with INT counters."""
     archive, rejects_path = f"{root}/archive", f"{root}/rejects"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -82,18 +83,35 @@ def ingest_wire_stream(spark: SparkSession, source: str, root: str, landing_tabl
     lines = wire_stream(spark, source, max_files_per_trigger)
     q = _start(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()
     drain(q)
-    landed = read_archive(spark, archive)
     wh.create_landing_table(spark, landing_table)
-    wh.overwrite_landing_table(wh.counters_as_text(landed), landing_table)
-    from pulseline.operators.dimensions import counters_as_int
-
-    return counters_as_int(spark.table(landing_table)).select(*LANDING_COLUMNS)
+    handle_new_batches(
+        spark, archive, f"{root}/published", lambda rows: wh.overwrite_landing_table(wh.counters_as_text(rows), landing_table)
+    )
+    return read_archive(spark, archive)
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Landing rows of a batch-partitioned archive folder."""
+def read_archive(spark: SparkSession, archive: str, after=-1) -> DataFrame:
+    """Landing rows of a batch-partitioned archive folder, from the batches
+    numbered above ``after``."""
     schema = T.StructType(LANDING.fields + [T.StructField(BATCH_COLUMN, T.IntegerType())])
-    return spark.read.schema(schema).option("basePath", archive).parquet(archive).select(*LANDING_COLUMNS)
+    rows = spark.read.schema(schema).option("basePath", archive).parquet(archive)
+    return rows.where(F.col(BATCH_COLUMN) > after).select(*LANDING_COLUMNS)
+
+
+def handle_new_batches(spark: SparkSession, archive: str, mark: str, action) -> None:
+    """Run ``action(rows)`` on the archive rows of all batches since the last
+    call that succeeded, which the small table ``mark`` remembers. After a
+    failure the same batches come again, so the action must be repeatable."""
+    done = -1
+    if path_exists(spark, mark):
+        done = spark.read.schema("batch int").parquet(mark).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+    if not path_exists(spark, archive):
+        return
+    ids = spark.read.schema(f"{BATCH_COLUMN} int").option("basePath", archive).parquet(archive)
+    newest = ids.where(F.col(BATCH_COLUMN) > done).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is not None:
+        action(read_archive(spark, archive, done))
+        spark.range(1).select(F.lit(newest).cast("int").alias("batch")).write.mode("append").parquet(mark)
 
 
 def streaming_dedup_posts(spark: SparkSession, source: str, root: str, table=None, available_now=True, max_files_per_trigger=None) -> DataFrame:
@@ -169,7 +187,7 @@ def streaming_latest_post_state(spark: SparkSession, source: str, root: str, tab
 
     The table is partitioned by the post's UTC hour. Each micro-batch rewrites
     only the hours its posts fall in (and the hours a re-captured post leaves,
-    found through a post-to-hour index bucketed by tweet_id), so the cost of a
+    found through a post-to-hour index), so the cost of a
     batch follows its own posts, not the size of the state. Choosing the
     greatest row is order-free and idempotent: any split into batches, replay
     or restart gives the same table."""

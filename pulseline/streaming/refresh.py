@@ -7,13 +7,14 @@ its own. Per micro-batch the job:
    rewrites rather than duplicates);
 2. finds the hours it touches: the hours of its rows, and the hours where the
    same posts already sit (a re-captured post can move), looked up in a small
-   post-to-hour index bucketed by a hash of tweet_id, so only the buckets of
-   the batch's posts are read;
+   post-to-hour index to which each batch appends its own posts;
 3. re-chooses one row per post (greatest counters) over those hours' current
    rows plus the batch, which is order-free and idempotent;
 4. rewrites only those hour partitions of the post table, the four dimensions
    and the three facts (dynamic partition overwrite), and empties touched
-   hours that no longer hold rows.
+   hours that no longer hold rows;
+5. adds its posts to the index. This comes last: a batch that stopped halfway
+   and runs again still finds the hours that its posts left.
 
 Untouched hours are never rewritten, late posts simply touch an older hour, and
 replaying a batch reproduces the same partitions.
@@ -29,11 +30,9 @@ from pulseline.plans import warehouse as wh
 from pulseline.plans.facts_build import FACT_TABLES
 from pulseline.schemas import COUNTERS, HOUR_KEY, LANDING, LANDING_COLUMNS, LANDING_TEXT
 from pulseline.session import ensure_checkpoint_dir
-from pulseline.streaming.sinks import drain, key_bucket, path_exists, upsert_by_key, write_batch
+from pulseline.streaming.sinks import drain, path_exists, write_batch
 
 POSTS_TABLE = "posts_latest"
-# Hash buckets of the post-to-hour index.
-INDEX_BUCKETS = 64
 
 
 def _types(df: DataFrame) -> str:
@@ -83,7 +82,7 @@ def _hour_token(cols):
     return F.concat_ws("/", *[F.coalesce(c.cast("string"), F.lit("-")) for c in cols])
 
 
-def _hour_predicate(hours):
+def in_hours(hours):
     """A flat IN over partition columns only, so it prunes partitions."""
     tokens = ["/".join("-" if h[c] is None else str(h[c]) for c in HOUR_KEY) for h in hours]
     return _hour_token([F.col(c) for c in HOUR_KEY]).isin(tokens)
@@ -93,7 +92,7 @@ def _hour_predicate(hours):
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> None:
+def replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> None:
     """Dynamic overwrite of the hours present in ``rows``; touched hours absent
     from ``rows`` are dropped, the NULL hour included."""
     target = spark.table(table).schema
@@ -115,24 +114,26 @@ def refresh_batch(batch: DataFrame, batch_id: int, database: str, root: str) ->
     with_dynamic_overwrite(batch.sparkSession, lambda: _refresh(batch, batch_id, database, root))
 
 
+def index_schema(ids: DataFrame, key: str) -> str:
+    return f"{key} {ids.schema[key].dataType.simpleString()}, " + ", ".join(f"{c} int" for c in HOUR_KEY)
+
+
 def _previous_hours(spark: SparkSession, index: str, ids: DataFrame, key: str):
-    """Hours where the keys in ``ids`` currently sit, read from the touched
-    index buckets only."""
+    """Hours where the keys in ``ids`` sit or sat before."""
     if not path_exists(spark, index):
         return []
-    buckets = [r[0] for r in ids.select(key_bucket(key, INDEX_BUCKETS)).distinct().collect()]
-    rows = spark.read.parquet(index).where(F.col("_bucket").isin(buckets)).join(ids, key, "left_semi")
+    rows = spark.read.schema(index_schema(ids, key)).parquet(index).join(ids, key, "left_semi")
     return rows.select(*HOUR_KEY).distinct().collect()
 
 
-def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key: str, combine):
+def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key: str, combine, derive=None):
     """Merge rows into an hour-partitioned table that holds one row per ``key``.
 
     ``combine(rows)`` picks one row per key and must be idempotent (greatest
     by some order). Only the hours of the batch's rows and the hours those keys
-    sat in before (from a post-to-hour index bucketed by key) are read and
-    rewritten; hours left empty are dropped. Returns ``(fresh, hours)``. The
-    caller sets dynamic partition overwrite on the batch's session."""
+    sat in before (from an index of keys and hours) are read and rewritten; hours
+    left empty are dropped. ``derive(fresh, hours)`` then updates what depends on
+    those hours, before the index learns the new places. The caller sets dynamic partition overwrite on the batch's session."""
     spark = batch.sparkSession
     cols = spark.table(table).columns
     best = combine(batch.select(*cols))
@@ -140,26 +141,27 @@ def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key:
     hours = best.select(*HOUR_KEY).distinct().collect()
     hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids, key)}.values())
     if not hours:
-        return None, []
-    current = spark.table(table).where(_hour_predicate(hours))
+        return
+    current = spark.table(table).where(in_hours(hours))
     ensure_checkpoint_dir(spark)
     fresh = combine(current.select(*cols).unionByName(best)).checkpoint(eager=True)
-    _replace_hours(spark, table, fresh, hours)
-    moved = fresh.join(ids, key, "left_semi").select(key, *HOUR_KEY, F.lit(int(batch_id)).alias("_version"))
-    upsert_by_key(moved, index, key, lambda r: greatest_per_key(r, key, ["_version"]), INDEX_BUCKETS)
-    return fresh, hours
+    replace_hours(spark, table, fresh, hours)
+    if derive:
+        derive(fresh, hours)
+    write_batch(fresh.join(ids, key, "left_semi").select(key, *HOUR_KEY), index, batch_id)
 
 
-def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str):
+def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str, derive=None) -> None:
     """Merge landing rows into the hour-partitioned one-row-per-post table
-    (greatest counters wins); returns ``(fresh, hours)``."""
-    return upsert_by_hour(
+    (greatest counters wins); ``derive`` as in ``upsert_by_hour``."""
+    upsert_by_hour(
         batch.select(*LANDING_COLUMNS),
         batch_id,
         posts_table,
         index,
         "tweet_id",
         lambda rows: greatest_per_key(rows, "tweet_id", COUNTERS),
+        derive,
     )
 
 
@@ -168,13 +170,15 @@ def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
     tables = _tables(database)
     batch = batch.select(*LANDING_COLUMNS).persist()
     write_batch(wh.by_hour(batch), f"{root}/archive", batch_id, partition_by=HOUR_KEY)
-    fresh, hours = apply_to_posts(batch, batch_id, tables[POSTS_TABLE], f"{root}/post_hours")
-    if hours:
+
+    def derive(fresh: DataFrame, hours) -> None:
         outputs = {name: build(fresh) for name, build in DIMENSION_BUILDERS.items()}
         outputs.update(dict(zip(FACT_TABLES, facts_from_posts(fresh))))
         wh.run_together(
-            (lambda n=name, df=df: _replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
+            (lambda n=name, df=df: replace_hours(spark, tables[n], df, hours)) for name, df in outputs.items()
         )
+
+    apply_to_posts(batch, batch_id, tables[POSTS_TABLE], f"{root}/post_hours", derive)
     batch.unpersist()
 
 

@@ -226,6 +226,10 @@ def test_refresh_cycle_and_failure(spark, tables, scratch):
 
     landed = spark.table(f"l_{ids}.landing_table")
     same(out, facts.fact_location_hourly(dim_author(landed), dim_properties(landed), dim_metrics(landed)))
+    names = [f"l_{ids}.landing_table", f"d_{ids}.metrics_raw", f"p_{ids}.tweet_location_processed"]
+    before = [rows_of(tuple(r) for r in spark.table(n).collect()) for n in names]
+    scheduled_refresh_cycle(spark, f"{tables}/wire_lines.parquet*", root, f"l_{ids}", f"d_{ids}", f"p_{ids}")
+    assert [rows_of(tuple(r) for r in spark.table(n).collect()) for n in names] == before
     with pytest.raises(RefreshStepFailed) as err:
         scheduled_refresh_cycle(spark, f"{scratch}/no-such-input-*", fresh(scratch, "cycle"), f"l2_{ids}", f"d2_{ids}", f"p2_{ids}")
     assert err.value.step == "ingest_wire_stream" and err.value.completed == ["create_warehouse_tables"]
@@ -271,6 +275,63 @@ def test_refresh_moves_post_between_hours(spark, scratch):
     assert all("hour=10" not in p and "__HIVE_DEFAULT_PARTITION__" not in p for p in parts)
 
 
+def test_refresh_cycle_in_two_runs_equals_one(spark, scratch, wire_parts, monkeypatch):
+    from pulseline.streaming import cycle
+
+    src, rest = _partial_then_full(scratch, wire_parts)
+    ids = uuid.uuid4().hex[:8]
+    root = fresh(scratch, "cycle")
+    scheduled_refresh_cycle(spark, src, root, f"la_{ids}", f"da_{ids}", f"pa_{ids}")
+    _add(rest, src)
+    # The second run first fails after it has rewritten two of the dimensions.
+    whole = dict(cycle.DIMENSION_BUILDERS)
+    monkeypatch.setattr(cycle, "DIMENSION_BUILDERS", dict(list(whole.items())[:2]) | {"no_such_table": next(iter(whole.values()))})
+    with pytest.raises(RefreshStepFailed):
+        scheduled_refresh_cycle(spark, src, root, f"la_{ids}", f"da_{ids}", f"pa_{ids}")
+    monkeypatch.setattr(cycle, "DIMENSION_BUILDERS", whole)
+    twice = scheduled_refresh_cycle(spark, src, root, f"la_{ids}", f"da_{ids}", f"pa_{ids}")
+    once = scheduled_refresh_cycle(spark, src, fresh(scratch, "cycle"), f"lb_{ids}", f"db_{ids}", f"pb_{ids}")
+    same(twice, once)
+    for name in whole:
+        same(spark.table(f"da_{ids}.{name}"), spark.table(f"db_{ids}.{name}"))
+
+
+@pytest.mark.parametrize("stops_at", ["posts_latest", "metrics_raw", "tweet_location_processed", "post_hours"])
+def test_refresh_stopped_halfway_and_replayed(spark, scratch, monkeypatch, stops_at):
+    from pulseline.plans import warehouse as wh
+    from pulseline.schemas import LANDING
+    from pulseline.streaming import refresh
+
+    # A made-up post that moves from hour 10 to hour 11.
+    def row(likes, hour):
+        return ("1", "hiring now", f"2025-06-02T{hour}:05:00Z", "Cairo", "en", "A", "false", likes, 0, likes, 0, "Job Alert", "Other", 2025, 6, 2, hour)
+
+    db, root = f"halfway_{uuid.uuid4().hex[:8]}", fresh(scratch, "halfway")
+    wh.create_database(spark, db, f"{root}/tables")
+    create_refresh_tables(spark, db)
+    refresh_batch(spark.createDataFrame([row(1, 10)], LANDING), 0, db, root)
+    replace, write = refresh.replace_hours, refresh.write_batch
+
+    def stop_after(action, name_at):
+        def run(*args, **kwargs):
+            action(*args, **kwargs)
+            if stops_at in args[name_at]:
+                raise RuntimeError("stopped")
+
+        return run
+
+    monkeypatch.setattr(refresh, "replace_hours", stop_after(replace, 1))
+    monkeypatch.setattr(refresh, "write_batch", stop_after(write, 1))
+    moved = spark.createDataFrame([row(5, 11)], LANDING)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh_batch(moved, 1, db, root)
+    monkeypatch.setattr(refresh, "replace_hours", replace)
+    monkeypatch.setattr(refresh, "write_batch", write)
+    refresh_batch(moved, 1, db, root)
+    for table in ["posts_latest", "metrics_raw", "tweet_engagement_hour_processed", "tweet_location_processed"]:
+        assert [r.hour for r in spark.table(f"{db}.{table}").collect()] == [11], table
+
+
 def test_saved_responses_as_json(spark, data_root, scratch):
     from pulseline.operators.posts import flatten_posts
     from pulseline.sources import read_search_responses
