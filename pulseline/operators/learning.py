@@ -94,12 +94,17 @@ def topic_clusters(posts: DataFrame, k=8, seed=7, top_terms=8) -> DataFrame:
     )
 
 
-def hourly_engagement_forecast(posts: DataFrame) -> DataFrame:
+def hourly_engagement_forecast(posts: DataFrame, labels_from=LABELS_FROM, test_hours=48) -> DataFrame:
     """Next-hour likes of job alerts per work mode from a linear model on the
     previous hour, the same hour a day earlier and the trailing 24-hour mean,
-    fitted on every past hour of every mode. Returns the forecast hour per mode
-    with the model's in-sample error."""
-    cal = hourly_calendar_fill(posts).select(
+    fitted on every past hour of every mode. Posts before ``labels_from`` were all
+    labelled job alerts and take no part.
+
+    Returns the forecast hour per mode. ``mean_error`` is the mean absolute error,
+    over the last ``test_hours`` hours, of a model fitted on the hours before them;
+    ``last_hour_error`` is that of repeating the previous hour's likes."""
+    current = posts.where(parse_instant(F.col("created_at")) >= parse_instant(F.lit(labels_from)))
+    cal = hourly_calendar_fill(current).select(
         "work_location", hour_index(F.col("hour_start")).alias("_h"), F.col("likes").cast("double").alias("likes")
     )
     last = cal.groupBy("work_location").agg(F.max("_h").alias("_h"))
@@ -115,8 +120,15 @@ def hourly_engagement_forecast(posts: DataFrame) -> DataFrame:
         F.avg("likes").over(w.rowsBetween(-24, -1)).alias("mean_24h"),
     ).where(F.col("lag_1h").isNotNull() & F.col("lag_24h").isNotNull())
     assembler = VectorAssembler(inputCols=["lag_1h", "lag_24h", "mean_24h"], outputCol="features")
-    train = assembler.transform(feats.where(F.col("likes").isNotNull()))
-    model = LinearRegression(labelCol="likes", featuresCol="features", regParam=0.01).fit(train)
+    past = assembler.transform(feats.where(F.col("likes").isNotNull())).join(last.withColumnRenamed("_h", "_last"), "work_location")
+    recent = F.col("_h") > F.col("_last") - test_hours
+    regression = LinearRegression(labelCol="likes", featuresCol="features", regParam=0.01)
+    tested = regression.fit(past.where(~recent)).transform(past.where(recent))
+    errors = tested.agg(
+        F.avg(F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("likes"))).alias("model"),
+        F.avg(F.abs(F.col("lag_1h") - F.col("likes"))).alias("last_hour"),
+    ).first()
+    model = regression.fit(past)
     ahead = model.transform(assembler.transform(feats.where(F.col("likes").isNull())))
     return ahead.select(
         "work_location",
@@ -125,5 +137,6 @@ def hourly_engagement_forecast(posts: DataFrame) -> DataFrame:
         "lag_1h",
         "lag_24h",
         "mean_24h",
-        F.lit(model.summary.rootMeanSquaredError).alias("train_rmse"),
+        F.lit(errors["model"]).alias("mean_error"),
+        F.lit(errors["last_hour"]).alias("last_hour_error"),
     )

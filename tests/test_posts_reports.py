@@ -324,3 +324,32 @@ def test_open_ended_jobs_properties(spark, tables, latest):
     assert sorted(r.work_location for r in forecast) == sorted(["Remote", "Work From Home", "On Office", "Other"])
     assert all(r.forecast_likes >= 0 for r in forecast)
     assert len({r.hour_start for r in forecast}) == 1
+
+
+def test_post_clusters_keep_offers_from_one_template_apart(spark):
+    from pulseline.operators.similarity import near_duplicate_post_clusters
+
+    # Made-up offers: one template, different jobs; each is reposted with small changes.
+    offers = ["senior plumber wanted by riverside heating works", "junior botanist needed at the alpine garden trust",
+              "night baker sought for harbour street kitchen", "violin teacher for the northern youth orchestra"]
+    texts = {}
+    for i, offer in enumerate(offers):
+        base = f"We are hiring: {offer}, apply before the end of this month with your letter"
+        texts |= {str(100 * i + k): base + end for k, end in enumerate(["", "!", " now", "  "], 1)}
+    posts = spark.createDataFrame([(k, "A", v) for k, v in texts.items()] + [("900", "B", None), ("901", "B", " "), ("902", "B", "hi")], "tweet_id string, author_name string, tweet_text string")
+    got = {r.tweet_id: (r.cluster_id, r.cluster_size) for r in near_duplicate_post_clusters(posts).collect()}
+    assert got == {k: (f"{100 * (int(k) // 100) + 1}", 4) for k in texts}
+
+
+def test_forecast_learns_a_daily_cycle(spark):
+    from pulseline.operators.learning import hourly_engagement_forecast
+
+    # Made-up posts: one an hour, whose likes repeat every day.
+    posts = spark.range(24 * 8).selectExpr(
+        "date_format(timestamp'2025-06-07 00:00:00' + make_dt_interval(0, id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\") AS created_at",
+        "'Job Alert' AS tweet_type", "'Remote' AS work_location", "'hiring' AS tweet_text", "string(id) AS tweet_id",
+        "int(pmod(id * 7, 24) * 10) AS like_count", "0 AS retweet_count", "0 AS reply_count", "0 AS quote_count",
+        "2025 AS year", "6 AS month", "int(7 + id div 24) AS day", "int(id % 24) AS hour")
+    rows = {r.work_location: r for r in hourly_engagement_forecast(posts).collect()}
+    assert rows["Remote"].mean_error < rows["Remote"].last_hour_error / 5
+    assert abs(rows["Remote"].forecast_likes) < 10
