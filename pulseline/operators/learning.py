@@ -77,7 +77,7 @@ def topic_clusters(posts: DataFrame, k=8, seed=7, top_terms=8) -> DataFrame:
     )
     terms = (
         assigned.select("topic", F.explode(F.array_distinct("_words")).alias("term"))
-        .where(F.length("term") > 1)
+        .where(F.col("term").rlike("..|[^ -~]"))
         .groupBy("topic", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -98,7 +98,7 @@ def top_posts_per_hour(posts: DataFrame, k=5) -> DataFrame:
     return p.join(ranked, cond).select(*HOUR_KEY, "tweet_id", "like_count", "rank")
 
 
-def _rank_desc(df: DataFrame, value: str, name="rank") -> DataFrame:
+def rank_desc(df: DataFrame, value: str, name="rank") -> DataFrame:
     """rank = 1 + rows with a strictly greater ``value``, via per-value counts."""
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +118,7 @@ def top_authors_by_engagement(posts: DataFrame, k=100) -> DataFrame:
     )
     cutoff = per_author.select("likes").orderBy(F.col("likes").desc()).limit(k).agg(F.min("likes"))
     kept = per_author.where(F.col("likes") >= cutoff.scalar())
-    return _rank_desc(kept, "likes").select("author_name", "posts", "likes", "retweets", "rank")
+    return rank_desc(kept, "likes").select("author_name", "posts", "likes", "retweets", "rank")
 
 
 def location_daily_rank(posts: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ from pulseline.sources.wire import (
     REJECT_INVALID,
     REJECT_LEFTOVER,
     REJECT_NO_ID,
+    cut_lines,
+    has_leftover,
     parse_json_records,
+    reject_reasons,
     split_concatenated_json,
 )
 
@@ -27,20 +30,27 @@ def wire_records(lines: DataFrame, keep=ARRIVAL):
 
 def wire_reject_summary(lines: DataFrame) -> DataFrame:
     """Rejected wire input by reason, every reason present even when zero."""
-    _, leftovers, bad = wire_records(lines, keep=("line_id",))
+    reasons = [REJECT_LEFTOVER, REJECT_INVALID, REJECT_NO_ID]
+    cut = cut_lines(lines).withColumn("_why", reject_reasons(F.col("records")))
 
-    def summary(df, reason):
-        return df.agg(
-            F.lit(reason).alias("reason"),
-            F.count(F.lit(1)).alias("rejects"),
-            F.countDistinct("line_id").alias("lines"),
-        )
+    def times(reason):
+        return F.greatest(F.size(F.filter("_why", lambda why: why == F.lit(reason))), F.lit(0))
 
-    return (
-        summary(leftovers, REJECT_LEFTOVER)
-        .unionByName(summary(bad.where(F.col("reason") == REJECT_INVALID), REJECT_INVALID))
-        .unionByName(summary(bad.where(F.col("reason") == REJECT_NO_ID), REJECT_NO_ID))
+    per_line = cut.select(
+        "line_id",
+        F.coalesce(has_leftover().cast("int"), F.lit(0)).alias(REJECT_LEFTOVER),
+        *[times(r).alias(r) for r in reasons[1:]],
     )
+    per_line = per_line.groupBy("line_id").agg(*[F.sum(r).alias(r) for r in reasons])
+    totals = per_line.agg(*[
+        F.struct(
+            F.lit(r).alias("reason"),
+            F.coalesce(F.sum(r), F.lit(0)).alias("rejects"),
+            F.count_if(F.col("line_id").isNotNull() & (F.col(r) > 0)).alias("lines"),
+        ).alias(r)
+        for r in reasons
+    ])
+    return totals.select(F.inline(F.array(*reasons)))
 
 
 def _timed(parsed: DataFrame) -> DataFrame:

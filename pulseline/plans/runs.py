@@ -14,7 +14,7 @@ from pulseline.plans.facts_build import build_engagement_facts as _build_facts
 from pulseline.plans.merge import merge_capture
 from pulseline.schemas import COUNTERS, DIMENSIONS, HOUR_KEY, LANDING_COLUMNS
 from pulseline.session import fresh_database, fresh_dir, work_root
-from pulseline.sources import read_table
+from pulseline.sources import read_search_responses, read_table
 from pulseline.sources.tables import table_path
 
 
@@ -141,7 +141,21 @@ def ingest_saved_search_pages(spark: SparkSession, tables_dir: str, out_dir=None
     """Saved pages to landing rows: append them to the hourly archive, replace
     the landing table (counters as text), write author rejects, and return the
     landing table read back with INT counters."""
-    pages = read_table(spark, tables_dir, "search_pages")
+    return ingest_pages(read_table(spark, tables_dir, "search_pages"), out_dir, database)
+
+
+def ingest_saved_responses(spark: SparkSession, path: str, out_dir=None, database=None, multi_line=False) -> DataFrame:
+    """As ``ingest_saved_search_pages``, from search responses saved as JSON text.
+    What is no response goes to the table ``response_rejects``."""
+    pages, rejects = read_search_responses(spark, path, multi_line)
+    db = _database(spark, database, "landing")
+    wh.overwrite_fact_table(rejects, f"`{db}`.`response_rejects`")
+    return ingest_pages(pages, out_dir, db)
+
+
+def ingest_pages(pages: DataFrame, out_dir=None, database=None) -> DataFrame:
+    """Land the posts of search pages: archive, landing table and rejects."""
+    spark = pages.sparkSession
     rows, rejects = landing_from_pages(pages)
     root = out_dir or fresh_dir(spark, "ingest")
     wh.append_partitioned_parquet(rows, f"{root}/archive")

@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in KNOWN:
         reader = reader.schema(KNOWN[name])
-    return reader.parquet(stream_path(folder, name))
+    return reader.parquet(table_path(folder, name))
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -42,15 +42,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(stream_path(folder, name))
 
 
-
-def read_search_responses(spark: SparkSession, path: str, multi_line=False) -> DataFrame:
-    """Saved search responses stored as JSON (one response per line, or one
-    per file with ``multi_line``), read with the fixed nested schema. Fields
-    the engine does not use are ignored; missing ones are NULL."""
-    reader = spark.read.schema(schemas.SEARCH_PAGE).option("mode", "PERMISSIVE")
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    return reader.json(path).select(*[F.col(f.name) for f in schemas.SEARCH_PAGE.fields])
+def read_search_responses(spark: SparkSession, path: str, multi_line=False):
+    """Saved search responses stored as JSON, one response per line, or one per
+    file with ``multi_line``.
+
+    Returns ``(pages, rejects)``: the pages in the fixed nested schema, where
+    unused fields are ignored and missing ones are NULL; and each text that is no
+    such response, as ``source_file`` and ``response``. Blank lines are skipped."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.SEARCH_PAGE.fields)
+    texts = spark.read.text(path, wholetext=multi_line).where(F.trim("value") != "")
+    page = F.from_json("value", f"{fields}, `_corrupt_record` string", {"mode": "PERMISSIVE"})
+    read = texts.select(F.col("_metadata.file_path").alias("source_file"), "value", F.explode(F.array(page)).alias("_page"))
+    bad = F.col("_page._corrupt_record").isNotNull()
+    pages = read.where(~bad).select(*[F.col(f"_page.{f.name}") for f in schemas.SEARCH_PAGE.fields])
+    return pages, read.where(bad).select("source_file", F.col("value").alias("response"))
 
 
 def read_catalog_table(spark: SparkSession, name: str, cols=None) -> DataFrame:

@@ -37,13 +37,8 @@ REJECT_INVALID = "invalid_json"
 REJECT_NO_ID = "missing_tweet_id"
 
 
-def split_concatenated_json(lines: DataFrame, value_col="value", keep=("line_id",)):
-    """Cut each line into records.
-
-    Returns ``(records, rejects)``: ``records`` has the ``keep`` columns plus
-    ``position`` (0-based order in the line) and ``record`` (the exact
-    substring); ``rejects`` has one row per line with non-white-space text
-    outside records, with that ``leftover`` text.
+def cut_lines(lines: DataFrame, value_col="value", keep=("line_id",)) -> DataFrame:
+    """Per line: its ``records`` in order, and the ``leftover`` text outside them.
 
     The regex runs once per line, in its own projection; records, skipped text
     and the unmatched tail are then cut from its matches."""
@@ -54,12 +49,23 @@ def split_concatenated_json(lines: DataFrame, value_col="value", keep=("line_id"
     gaps = F.transform(steps, lambda s: s.substr(F.lit(1), F.instr(s, "{") - 1))
     consumed = F.aggregate(steps, F.lit(0), lambda acc, s: acc + F.length(s))
     tail = F.substring(F.col("_value"), consumed + 1, F.length(F.col("_value")))
-    leftover = F.concat(F.array_join(gaps, ""), tail)
-    out = matched.select(*keep, F.posexplode(records).alias("position", "record"))
-    rejects = matched.select(*keep, leftover.alias("leftover")).where(
-        F.regexp_replace("leftover", _WHITE, "") != F.lit("")
-    )
-    return out, rejects
+    return matched.select(*keep, records.alias("records"), F.concat(F.array_join(gaps, ""), tail).alias("leftover"))
+
+
+def has_leftover():
+    return F.regexp_replace("leftover", _WHITE, "") != F.lit("")
+
+
+def split_concatenated_json(lines: DataFrame, value_col="value", keep=("line_id",)):
+    """Cut each line into records.
+
+    Returns ``(records, rejects)``: ``records`` has the ``keep`` columns plus
+    ``position`` (0-based order in the line) and ``record`` (the exact
+    substring); ``rejects`` has one row per line with non-white-space text
+    outside records, with that ``leftover`` text."""
+    cut = cut_lines(lines, value_col, keep)
+    out = cut.select(*keep, F.posexplode("records").alias("position", "record"))
+    return out, cut.select(*keep, "leftover").where(has_leftover())
 
 
 _JSON_OPTIONS = {
@@ -84,7 +90,8 @@ def parse_json_records(records: DataFrame, record_col="record", keep=("line_id",
     schema = _WIRE_SCHEMA
     if location_key != "location_name":
         schema = schema.replace("`location_name`", f"`{location_key}`")
-    j = F.from_json(F.col(record_col), schema, _JSON_OPTIONS)
+    # A one-element explode keeps the optimizer from repeating the parse for each field.
+    j = F.explode(F.array(F.from_json(F.col(record_col), schema, _JSON_OPTIONS)))
     staged = records.select(*keep, F.col(record_col), j.alias("_j"))
     valid = F.col("_j._corrupt_record").isNull()
     has_id = F.col("_j.tweet_id").isNotNull()
@@ -100,3 +107,12 @@ def parse_json_records(records: DataFrame, record_col="record", keep=("line_id",
         F.when(valid, F.lit(REJECT_NO_ID)).otherwise(F.lit(REJECT_INVALID)).alias("reason"),
     )
     return parsed, rejects
+
+
+def reject_reasons(records):
+    """Why each record of an array would be rejected, NULL for a good one."""
+    parsed = F.transform(records, lambda r: F.from_json(r, _WIRE_SCHEMA, _JSON_OPTIONS))
+    return F.transform(
+        parsed,
+        lambda j: F.when(j["_corrupt_record"].isNotNull(), F.lit(REJECT_INVALID)).when(j["tweet_id"].isNull(), F.lit(REJECT_NO_ID)),
+    )

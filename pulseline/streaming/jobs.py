@@ -17,7 +17,7 @@ from pulseline.operators.wire_reports import first_deliveries
 from pulseline.plans import warehouse as wh
 from pulseline.schemas import COUNTERS, LANDING, LANDING_COLUMNS, WIRE_LINE
 from pulseline.session import fresh_database, fresh_dir, work_root
-from pulseline.sources.tables import stream_path
+from pulseline.sources.tables import stream_path, stream_text_lines
 from pulseline.sources.wire import parse_json_records, split_concatenated_json
 from pulseline.streaming.sinks import BATCH_COLUMN, drain, path_exists, upsert_by_key, write_batch
 
@@ -59,7 +59,19 @@ def _parse_lines(lines: DataFrame):
 
 
 def ingest_wire_stream(spark: SparkSession, source: str, root: str, landing_table: str, available_now=True, max_files_per_trigger=None) -> DataFrame:
-    """Stream wire lines into landing rows.
+    """Stream wire lines from Parquet files into landing rows."""
+    return ingest_lines(wire_stream(spark, source, max_files_per_trigger), root, landing_table, available_now)
+
+
+def ingest_text_lines(spark: SparkSession, folder: str, root: str, landing_table: str, available_now=True) -> DataFrame:
+    """Stream wire lines from plain text files into landing rows. A hash of the
+    file's path and the line stands for the missing ``line_id``."""
+    lines = stream_text_lines(spark, folder).withColumn("line_id", F.xxhash64("source_file", "value"))
+    return ingest_lines(lines, root, landing_table, available_now)
+
+
+def ingest_lines(lines: DataFrame, root: str, landing_table: str, available_now=True) -> DataFrame:
+    """Stream lines (``line_id``, ``received_at``, ``value``) into landing rows.
 
     Per micro-batch: split and parse once, append landing rows to the hourly
     archive ``<root>/archive`` and rejects to ``<root>/rejects`` (each batch in
@@ -80,7 +92,7 @@ def ingest_wire_stream(spark: SparkSession, source: str, root: str, landing_tabl
         write_batch(rejects, rejects_path, batch_id)
         batch.unpersist()
 
-    lines = wire_stream(spark, source, max_files_per_trigger)
+    spark = lines.sparkSession
     q = _start(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()
     drain(q)
     wh.create_landing_table(spark, landing_table)

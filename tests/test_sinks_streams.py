@@ -340,7 +340,26 @@ def test_saved_responses_as_json(spark, data_root, scratch):
     pages = read_table(spark, d, "search_pages")
     out = fresh(scratch, "responses") + "/json"
     pages.write.json(out)
-    same(flatten_posts(read_search_responses(spark, out)), flatten_posts(pages))
+    with open(f"{out}/extra.json", "w") as f:
+        f.write('\n{"page_id": 1, "data": [\n')  # a made-up response, cut off
+    read, rejects = read_search_responses(spark, out)
+    same(flatten_posts(read), flatten_posts(pages))
+    assert [r.response for r in rejects.collect()] == ['{"page_id": 1, "data": [']
+    db = f"responses_{uuid.uuid4().hex[:8]}"
+    same(runs.ingest_saved_responses(spark, out, fresh(scratch, "pages"), db), runs.ingest_saved_search_pages(spark, d))
+    assert spark.table(f"{db}.response_rejects").count() == 1
+
+
+def test_text_lines_land_like_parquet_lines(spark, tables, scratch):
+    lines = read_table(spark, tables, "wire_lines").where(~F.col("value").contains("\n"))
+    text, parquet = fresh(scratch, "lines") + "/text", fresh(scratch, "lines") + "/parquet"
+    lines.select("value").write.text(text)
+    lines.write.parquet(parquet)
+    ids = uuid.uuid4().hex[:8]
+    same(
+        streams.ingest_text_lines(spark, text, fresh(scratch, "ingest"), f"text_{ids}"),
+        streams.ingest_wire_stream(spark, parquet, fresh(scratch, "ingest"), f"parquet_{ids}"),
+    )
 
 
 def test_text_line_stream(spark, scratch):
