@@ -5,6 +5,8 @@ left, modulo 2**64. The hash of any substring is then one difference, shifted
 back by the inverse power, so equal substrings have equal hashes wherever they
 stand."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,9 +19,20 @@ CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256).astype(np.uint
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SHORT_TABLE = 1 << 19
 
 
 def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers, at least one; short tables are made once."""
+    return short_table(base)[: max(count, 1)] if count <= SHORT_TABLE else table(base, count)
+
+
+@cache
+def short_table(base: int) -> np.ndarray:
+    return table(base, SHORT_TABLE)
+
+
+def table(base: int, count: int) -> np.ndarray:
     out = np.ones(max(count, 1), np.uint64)
     done, step = 1, base
     while done < count:  # doubles the table with each turn
@@ -44,6 +57,11 @@ class Substrings:
         np.cumsum(CODES[data] * powers(BASE, len(data))[: len(data)], out=self.sums[1:])
         self.back = powers(INVERSE, len(data) + 1)
 
+    def each(self, width: int) -> np.ndarray:
+        """A number for each string of ``width`` bytes, whose upper half is spread
+        well enough to pick the smallest."""
+        return (self.sums[width:] - self.sums[:-width]) * self.back[: len(self.sums) - width]
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 
 from pulseline.session import fresh_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """The rows, written to the shared work folder and read from there. This cuts
-    the lineage, and a lost executor costs only the tasks it had."""
+    the lineage, and a lost executor costs only the tasks it had. The shuffle files
+    of the write go as soon as it ends, since nothing reads them again."""
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
