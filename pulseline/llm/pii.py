@@ -3,8 +3,9 @@
 Plain identifiers are found by four patterns. Disguised ones are found in a
 normalised copy of the text: look-alike letters become Latin ones, spelled
 digits become digits, and "(at)", "[dot]" or "name at host dot org" become the
-signs they stand for. Every rewritten piece remembers which source characters it
-came from, so each span is reported in the source text's own code points."""
+signs they stand for, in any mix within one address. Every rewritten piece
+remembers which source characters it came from, so each span is reported in the
+source text's own code points."""
 
 import hashlib
 import re
@@ -37,7 +38,10 @@ ONE_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"\b{ONE_DIGIT}(?:[ ,-]+{ONE_DIGIT}){{6,}}\b", re.I)
 PLUS_SPELLED = re.compile(r"\bplus[ ]+(?=[0-9])", re.I)
 BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(?:(at|@)|(?:dot|\.))[ ]?[\])}>][ ]?", re.I)
-SPOKEN = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}( at )[A-Za-z0-9-]{1,63}(?: dot [A-Za-z0-9-]{1,63}){1,8}", re.I)
+SPOKEN_IP = re.compile(r"(?<![0-9])[0-9]++(?:(?:\.| dot )[0-9]++){3}", re.I)
+NAME = "[A-Za-z0-9._%+-]"
+# "at" before an IP address says where something is.
+SPOKEN = re.compile(rf"(?<!{NAME}){NAME}++(?: dot {NAME}++){{0,8}}(@| at (?![0-9]++(?:\.[0-9]++){{3}}))[A-Za-z0-9-]++(?:(?:\.| dot )[A-Za-z0-9-]++)+", re.I)
 DOT = re.compile(" dot ", re.I)
 DISGUISED = re.compile(r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]| dot |" + ONE_DIGIT + r"[ ,-]+" + ONE_DIGIT + r"[ ,-]+" + ONE_DIGIT + r"\b", re.I)
 
@@ -133,10 +137,14 @@ def normalised(text: str) -> Rewritten:
     out = out.replace([(*m.span(), digits(m[0])) for m in SPELLED.finditer(out.text)])
     out = out.replace([(*m.span(), "+") for m in PLUS_SPELLED.finditer(out.text)])
     out = out.replace([(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(out.text)])
+    out = out.replace([(*d.span(), ".") for m in SPOKEN_IP.finditer(out.text) for d in DOT.finditer(out.text, *m.span())])
     edits = []
     for m in SPOKEN.finditer(out.text):
-        edits.append((*m.span(1), "@"))
-        edits += [(*d.span(), ".") for d in DOT.finditer(out.text, m.end(1), m.end())]
+        dots = [(*d.span(), ".") for d in DOT.finditer(out.text, *m.span())]
+        if m[1] == "@":
+            edits += dots
+        elif dots or any(end - start > 1 for start, end in (out.source(i, i + 1) for i in range(*m.span()) if out.text[i] == ".")):
+            edits += sorted([(*m.span(1), "@"), *dots])
     return out.replace(edits)
 
 

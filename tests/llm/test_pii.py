@@ -40,6 +40,12 @@ DISGUISES = [
     ("jаne@mail.example.org", "email", "jаne@mail.example.org"),
     ("call plus one five five five zero one zero nine nine nine nine now", "phone", "plus one five five five zero one zero nine nine nine nine"),
     ("１0.0.0.1 is home", "ip", "１0.0.0.1"),
+    ("write jane (at) example dot com today", "email", "jane (at) example dot com"),
+    ("write jane at example [dot] com today", "email", "jane at example [dot] com"),
+    ("write jane@example dot com today", "email", "jane@example dot com"),
+    ("write jane dot doe at mail.example dot com today", "email", "jane dot doe at mail.example dot com"),
+    ("host 192 dot 168 dot 1 dot 20 is up", "ip", "192 dot 168 dot 1 dot 20"),
+    ("host 192.168 [dot] 1 dot 20 is up", "ip", "192.168 [dot] 1 dot 20"),
 ]
 
 
@@ -51,12 +57,12 @@ def test_disguised_spans_lie_on_the_source_characters():
 
 
 def test_clean_text_stays_clean():
-    for text in ["We met at noon. A dot on the map, at one or two places.", "one, two, three, four", "Привет, как дела? Это dot at.", "at dot at dot"]:
+    for text in ["We met at noon. A dot on the map, at one or two places.", "one, two, three, four", "Привет, как дела? Это dot at.", "at dot at dot", "A dot. Meet me at example.com (at noon)."]:
         assert pii.disguised_spans(text, []) == []
 
 
 def test_long_runs_take_linear_time():
-    for text in ["a" * 10**6 + "@", "1" * 10**6, "a@" * 10**5, "1." * 10**5, "+1" * 10**5, "one " * 10**5]:
+    for text in ["a" * 10**6 + "@", "1" * 10**6, "a@" * 10**5, "1." * 10**5, "+1" * 10**5, "one " * 10**5, "a dot " * 10**5, "1 dot " * 10**5, "a at b dot " * 10**5]:
         pii.disguised_spans(text, pii.plain_spans(text))
 
 
