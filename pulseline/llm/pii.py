@@ -36,6 +36,9 @@ LOOKALIKE = re.compile(f"[{LOOKALIKE_FROM}！-～]")
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 ONE_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"\b{ONE_DIGIT}(?:[ ,-]+{ONE_DIGIT}){{6,}}\b", re.I)
+# Spelled digits of any number, and what parts them from written digits.
+PARTLY_SPELLED = re.compile(rf"((?<=[0-9])[ ,-]++)?((?<![^\W\d]){ONE_DIGIT}(?:[ ,-]+{ONE_DIGIT})*+(?![^\W\d]))([ ,-]++(?=[0-9]))?", re.I)
+STRAY_DIGIT = re.compile(rf"[ ,-]*{ONE_DIGIT}[ ,-]*", re.I)
 PLUS_SPELLED = re.compile(r"\bplus[ ]+(?=[0-9])", re.I)
 BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(?:(at|@)|(?:dot|\.))[ ]?[\])}>][ ]?", re.I)
 SPOKEN_IP = re.compile(r"(?<![0-9])[0-9]++(?:(?:\.| dot )[0-9]++){3}", re.I)
@@ -43,7 +46,7 @@ NAME = "[A-Za-z0-9._%+-]"
 # "at" before an IP address says where something is.
 SPOKEN = re.compile(rf"(?<!{NAME}){NAME}++(?: dot {NAME}++){{0,8}}(@| at (?![0-9]++(?:\.[0-9]++){{3}}))[A-Za-z0-9-]++(?:(?:\.| dot )[A-Za-z0-9-]++)+", re.I)
 DOT = re.compile(" dot ", re.I)
-DISGUISED = re.compile(r"[\[({<] ?(?:at|@|dot|\.) ?[\])}>]| dot |" + ONE_DIGIT + r"[ ,-]+" + ONE_DIGIT + r"[ ,-]+" + ONE_DIGIT + r"\b", re.I)
+DISGUISED = re.compile(rf"[\[({{<] ?(?:at|@|dot|\.) ?[\])}}>]| dot |\bplus +[0-9]|{ONE_DIGIT}[ ,.()-]{{0,3}}(?:[0-9]|{ONE_DIGIT}\b)|[0-9][ ,.()-]{{0,3}}{ONE_DIGIT}\b", re.I)
 
 Span = tuple[str, int, int]
 
@@ -129,12 +132,28 @@ class Rewritten:
         return a if a_length else a + start - self.starts[first], b + b_length if b_length else b + end - self.starts[last]
 
 
-def normalised(text: str) -> Rewritten:
-    """Look-alikes, spelled digits, and at and dot disguises written plainly."""
+def digits(words: str) -> str:
+    return "".join(DIGIT_WORDS[w.lower()] for w in re.split("[ ,-]+", words))
+
+
+def normalised(text: str) -> Iterator[Rewritten]:
+    """The text with look-alikes, spelled digits, and at and dot disguises written
+    plainly: first with long runs of spelled digits only, then with all of them. A
+    number that a stray "one" follows shows in the first, a partly spelled one in
+    the second."""
     out = Rewritten(text)
     out.text = text.translate(PLAIN)  # one character for one
-    digits = lambda words: "".join(DIGIT_WORDS[w.lower()] for w in re.split("[ ,-]+", words))
-    out = out.replace([(*m.span(), digits(m[0])) for m in SPELLED.finditer(out.text)])
+    out = signs(out.replace([(*m.span(), digits(m[0])) for m in SPELLED.finditer(out.text)]))
+    yield out
+    edits = []
+    for m in PARTLY_SPELLED.finditer(out.text):
+        edits += [(*m.span(k), digits(m[k]) if k == 2 else " ") for k in (1, 2, 3) if m[k]]
+    if edits:
+        yield signs(out.replace(edits))
+
+
+def signs(out: Rewritten) -> Rewritten:
+    """Spoken and bracketed signs written plainly."""
     out = out.replace([(*m.span(), "+") for m in PLUS_SPELLED.finditer(out.text)])
     out = out.replace([(*m.span(), "@" if m[1] else ".") for m in BRACKETED.finditer(out.text)])
     out = out.replace([(*d.span(), ".") for m in SPOKEN_IP.finditer(out.text) for d in DOT.finditer(out.text, *m.span())])
@@ -150,19 +169,23 @@ def normalised(text: str) -> Rewritten:
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows. One that meets known
-    spans counts only where it holds them whole and reaches further."""
+    spans counts only where it holds them whole and reaches further, by more than
+    one spelled digit: "call +1 555 010 9999 one day" has a whole number."""
     if not (DISGUISED.search(text) or not text.isascii() and LOOKALIKE.search(text)):
         return []
-    plain = normalised(text)
-    if plain.text == text:
-        return []
-    taken = sorted((s, e) for _, s, e in known)
     found = []
-    for kind, start, end in plain_spans(plain.text):
-        s, e = plain.source(start, end)
-        near = taken[max(0, bisect_right(taken, (s,)) - len(KINDS)) : bisect_right(taken, (e,))]
-        if text[s:e] != plain.text[start:end] and all(b <= s or s <= a and b <= e and (a, b) != (s, e) for a, b in near):
-            found.append((kind, s, e))
+    for plain in normalised(text):
+        if plain.text == text:
+            continue
+        taken = sorted((s, e) for _, s, e in known + found)
+        new, held = [], set()
+        for kind, start, end in plain_spans(plain.text):
+            s, e = plain.source(start, end)
+            near = [(a, b) for a, b in taken[max(0, bisect_right(taken, (s,)) - 2 * len(KINDS)) : bisect_right(taken, (e,))] if b > s]
+            if text[s:e] != plain.text[start:end] and all(s <= a and b <= e and (a, b) != (s, e) and not STRAY_DIGIT.fullmatch(text[s:a] + text[b:e]) for a, b in near):
+                new.append((kind, s, e))
+                held.update(near)
+        found = [f for f in found if f[1:] not in held] + new
     return found
 
 

@@ -46,6 +46,12 @@ DISGUISES = [
     ("write jane dot doe at mail.example dot com today", "email", "jane dot doe at mail.example dot com"),
     ("host 192 dot 168 dot 1 dot 20 is up", "ip", "192 dot 168 dot 1 dot 20"),
     ("host 192.168 [dot] 1 dot 20 is up", "ip", "192.168 [dot] 1 dot 20"),
+    ("call +1 415 nine eight seven 6543 now", "phone", "+1 415 nine eight seven 6543"),
+    ("call plus one four one five 555 2671 now", "phone", "plus one four one five 555 2671"),
+    ("call +1 (four one five) 555-2671 now", "phone", "+1 (four one five) 555-2671"),
+    ("card 4111 one one one one 1111 111 one.", "card", "4111 one one one one 1111 111 one"),
+    ("host one nine two dot 168 dot one dot 20", "ip", "one nine two dot 168 dot one dot 20"),
+    ("card ４111 1111 1111 1111 one day", "card", "４111 1111 1111 1111"),
 ]
 
 
@@ -56,13 +62,19 @@ def test_disguised_spans_lie_on_the_source_characters():
         assert (kind, source) in spans, (text, spans)
 
 
+def test_a_stray_digit_word_is_no_part_of_a_whole_number():
+    text = "Call +1 415 555 2671, one of our numbers."  # made up
+    base = pii.plain_spans(text)
+    assert base == [("phone", 5, 20)] and pii.disguised_spans(text, base) == []
+
+
 def test_clean_text_stays_clean():
     for text in ["We met at noon. A dot on the map, at one or two places.", "one, two, three, four", "Привет, как дела? Это dot at.", "at dot at dot", "A dot. Meet me at example.com (at noon)."]:
         assert pii.disguised_spans(text, []) == []
 
 
 def test_long_runs_take_linear_time():
-    for text in ["a" * 10**6 + "@", "1" * 10**6, "a@" * 10**5, "1." * 10**5, "+1" * 10**5, "one " * 10**5, "a dot " * 10**5, "1 dot " * 10**5, "a at b dot " * 10**5]:
+    for text in ["a" * 10**6 + "@", "1" * 10**6, "a@" * 10**5, "1." * 10**5, "+1" * 10**5, "one " * 10**5, "a dot " * 10**5, "1 dot " * 10**5, "a at b dot " * 10**5, "1 one " * 10**5]:
         pii.disguised_spans(text, pii.plain_spans(text))
 
 
