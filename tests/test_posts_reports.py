@@ -341,6 +341,17 @@ def test_post_clusters_keep_offers_from_one_template_apart(spark):
     assert got == {k: (f"{100 * (int(k) // 100) + 1}", 4) for k in texts}
 
 
+def test_post_clusters_look_behind_an_unlike_first_text(spark):
+    from pulseline.operators.similarity import near_duplicate_post_clusters
+
+    # Made-up posts. With no rows in a band, all texts share one: forty unlike ones come first.
+    alike = "A quiet reading room opens in the old customs house on the northern quay"
+    texts = {str(i): f"{i * 7919} {chr(97 + i % 26) * 9} {i * 104729}" for i in range(1, 41)} | {"100": alike, "101": alike + "!", "102": alike + " now"}
+    posts = spark.createDataFrame([(k, "A", v) for k, v in texts.items()], "tweet_id string, author_name string, tweet_text string")
+    got = {r.tweet_id: r.cluster_id for r in near_duplicate_post_clusters(posts, bands=1, rows_per_band=0).collect()}
+    assert got == dict.fromkeys(["100", "101", "102"], "100")
+
+
 def test_forecast_learns_a_daily_cycle(spark):
     from pulseline.operators.learning import hourly_engagement_forecast
 
