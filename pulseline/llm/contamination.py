@@ -24,6 +24,12 @@ BLOCK_CHARS = 8_000_000
 
 GAPS = re.compile(r"[\W_]+")
 
+# Scripts without spaces between words. A Chinese or Japanese character counts as
+# a word, as do four of Thai, Lao, Burmese and Khmer.
+WORD_SIGNS = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LETTERS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{WORD_SIGNS}{LETTERS}]")
+
 
 def words_only(text: str | None) -> str:
     return GAPS.sub(" ", (text or "").lower()).strip()
@@ -112,8 +118,10 @@ def leaks(text: str, automaton, ready) -> list[tuple]:
 
 
 def whole_words(text: str, start: int, end: int, budget: int) -> bool:
-    """Without an error budget, a place must begin and end with its words."""
-    return budget > 0 or (start == 0 or text[start - 1] == " ") and (end == len(text) or text[end] == " ")
+    """Without an error budget, a place must begin and end with its words. In
+    scripts without spaces, a word can end anywhere."""
+    edge = lambda i: i in (0, len(text)) or " " in text[i - 1 : i + 1] or bool(UNSPACED.search(text, i - 1, i + 1))
+    return budget > 0 or edge(start) and edge(end)
 
 
 def item_blocks(benchmark: DataFrame, min_words: int, block_chars: int) -> Iterator[list[tuple]]:
@@ -123,12 +131,13 @@ def item_blocks(benchmark: DataFrame, min_words: int, block_chars: int) -> Itera
     part; nor do null or empty texts. Items with equal words are one item, named
     by its smallest id."""
     normal = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    items = benchmark.select("item_id", "text", normal.alias("words")).where(F.size(F.split("words", " ")) >= min_words)
+    apart = F.trim(F.regexp_replace("words", f"([{WORD_SIGNS}]|[{LETTERS}]{{1,4}})", " $1 "))
+    items = benchmark.select("item_id", "text", normal.alias("words")).where((F.col("words") != "") & (F.size(F.split(apart, " +")) >= min_words))
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id"), F.min("text").alias("text"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).select("item_id", "text").toLocalIterator()
-        yield [(r.item_id, words_only(r.text)) for r in rows]
+        yield [(r.item_id, words) for r in rows if (words := words_only(r.text))]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE, min_words: int = MIN_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -178,5 +187,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ER
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every place of a benchmark item in the documents."""
-    return find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    """Every place of a benchmark item in the documents. Short items take part too;
+    those too short for an error budget count as exact whole words."""
+    return find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), min_words=1)

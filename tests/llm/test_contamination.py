@@ -52,3 +52,15 @@ def test_table(spark):
         assert {r[3] for r in got} == {21}
     assert c.find_contamination(docs, items.limit(0)).count() == 0
     assert c.find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_items_without_spaces_and_short_items(spark, tmp_path):
+    # Made-up rows: a Chinese item inside a longer sentence, and items of a word or two.
+    chinese = "小船在清晨离开了安静的港口"
+    docs = spark.createDataFrame([(1, f"他说{chinese}然后回家"), (2, "A blue kettle, and kettles."), (3, "nothing here")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, chinese), (11, "Blue kettle"), (12, "kettle"), (13, None), (14, ""), (15, "?!")], "item_id long, text string")
+    assert [r.doc_id for r in c.without_leaks(docs, items).orderBy("doc_id").collect()] == [2, 3]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = sorted((r.doc_id, r.item_id, r.distance) for r in c.benchmark_leaks(spark, str(tmp_path)).collect())
+    assert found == [(1, 10, 0), (2, 11, 0), (2, 12, 0)]
