@@ -6,6 +6,7 @@ keeps a table of the distinct words of the texts in hand, encodes every word of
 it once, and takes the ids back to the places where the words stand. Decoding
 looks every id up in the vocabulary's table of pieces. Nothing is shuffled."""
 
+import json
 import os
 
 import numpy as np
@@ -17,7 +18,10 @@ from pyspark.sql import functions as F
 from pulseline.llm.batches import pieces
 from pulseline.sources import read_table
 
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 256
+WORDS_KEPT = 400_000
+MARKS = ".,;:!?"
+PLAIN = rf"^\p{{L}}+[{MARKS}]?$"
 
 
 def load_tokenizer(definition: str):
@@ -35,20 +39,56 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def encode_texts(texts: pa.Array, tokenizer) -> pa.ListArray:
-    """The ids of each text. Equal words are encoded once."""
-    words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
-    starts = words.offsets.to_numpy()
-    table = words.flatten().dictionary_encode()
-    distinct = table.dictionary.to_pylist()
-    lengths, ids = [0], []
-    for i in range(0, len(distinct), WORDS_AT_ONCE):
-        for found in tokenizer.encode_batch_fast(distinct[i : i + WORDS_AT_ONCE], add_special_tokens=False):
-            ids.extend(found.ids)
-            lengths.append(len(ids))
-    by_word = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(ids, pa.int32()))
-    placed = by_word.take(table.indices)
-    return pa.ListArray.from_arrays(pa.array(placed.offsets.to_numpy()[starts - starts[0]]), placed.values)
+class WordTable:
+    """The distinct words met so far, each encoded once. A full table starts anew."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = load_tokenizer(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or "\n"
+        vocab = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocab.items() if piece.endswith(suffix)]] = True
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.ids, self.offsets = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids back to back, and the offsets where each text starts."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        starts = words.offsets.to_numpy()
+        met = words.flatten().dictionary_encode()
+        if len(self.words) > WORDS_KEPT:
+            self.clear()
+        at = pc.index_in(met.dictionary, value_set=self.words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        plain = pc.match_substring_regex(met.dictionary.take(new), PLAIN).to_numpy(zero_copy_only=False)
+        for which, encode in ((new[plain], self.together), (new[~plain], self.alone)):
+            at[which] = len(self.words) + np.arange(len(which))
+            self.add(met.dictionary.take(which), encode)
+        at = at[met.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(self.offsets[at + 1] - self.offsets[at])])
+        ids = self.ids[np.repeat(self.offsets[at] - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+        return ids, ends[starts - starts[0]]
+
+    def add(self, words: pa.Array, encode) -> None:
+        found = [encode(words.slice(i, WORDS_AT_ONCE).to_pylist()) for i in range(0, len(words), WORDS_AT_ONCE)]
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+        self.offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(self.offsets), *(sizes for _, sizes in found)]))])
+
+    def together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, and how many each has. The words are encoded as one text,
+        which takes less time, and told apart by the pieces that end a word: one
+        for letters, one more for a mark behind them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        parts = np.cumsum([2 if w[-1] in MARKS else 1 for w in words])
+        return (ids, np.diff(ends[parts - 1], prepend=0)) if len(ends) == parts[-1] else self.alone(words)
+
+    def alone(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -60,9 +100,10 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = read_definition(tokenizer_path)
 
     def run(batches):
-        tokenizer = load_tokenizer(definition)
+        table = WordTable(definition)
         for part in pieces(batches):
-            yield pa.RecordBatch.from_arrays([part["doc_id"], encode_texts(part["text"], tokenizer)], ["doc_id", "ids"])
+            ids, offsets = table.encode(part["text"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
