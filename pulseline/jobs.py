@@ -18,7 +18,7 @@ from pulseline.functions import (
     parse_instant,
 )
 from pulseline.operators import dimensions as dims
-from pulseline.operators import facts, graph, posts, reports, tokens, wire_reports
+from pulseline.operators import coverage, facts, graph, posts, publicity, reports, tokens, wire_reports
 from pulseline.operators.landing import latest_capture_per_post as _latest
 from pulseline.sources import read_table
 
@@ -130,9 +130,17 @@ def author_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wire_reports.author_activity_sessions(_lines(spark, tables_dir))
 
 
+def publicity_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publicity.publicity_over_time(_lines(spark, tables_dir))
+
+
 # -- saved search pages -------------------------------------------------------
 
 
+def search_backfill_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coverage.search_backfill_ranges(_pages(spark, tables_dir))
+
+
 def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.flatten_posts(_pages(spark, tables_dir))
 

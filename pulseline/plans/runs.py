@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseline.functions import read_counter_text
 from pulseline.operators.dimensions import counters_as_int
+from pulseline.operators.history import author_history
 from pulseline.operators.landing import latest_capture_per_post
 from pulseline.operators.posts import landing_from_pages
 from pulseline.plans import warehouse as wh
@@ -81,6 +82,14 @@ def build_engagement_facts(spark: SparkSession, tables_dir: str, database=None)
     return _build_facts(spark, read_table(spark, tables_dir, "landing_archive"), db)
 
 
+def author_history_dimension(spark: SparkSession, tables_dir: str, database=None) -> DataFrame:
+    """Write the versions of each author's display name and verified flag as a
+    dimension table, replacing the one before, and return it."""
+    table = f"`{_database(spark, database, 'dimension')}`.`author_history`"
+    wh.overwrite_fact_table(author_history(read_table(spark, tables_dir, "search_pages")), table)
+    return spark.table(table)
+
+
 def numbered_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a Parquet table with ``row_number``, their 1-based position in
     file order (files by path, rows by index within the file). Positions come
