@@ -26,19 +26,29 @@ def metrics_by_name(metrics_text):
     """The four counters of an embedded metrics JSON object, by key name.
 
     A counter is kept only when its value is a JSON integer within INT range;
-    any other value, a missing key, or a text that is not an object gives NULL."""
-    v = F.try_parse_json(_col(metrics_text))
+    any other value, a missing key, or a text that is not an object gives NULL.
+    Other keys don't matter, even repeated ones; of a repeated counter, the last
+    value counts."""
+    text = _col(metrics_text)
+    v = F.try_parse_json(text)
     obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
     out = []
     for name in COUNTERS:
         field = F.try_variant_get(obj, f"$.{name}", "variant")
         kind = F.schema_of_variant(field)
-        out.append(
-            F.when(kind.isin(_INTEGRAL_VARIANTS), F.try_variant_get(obj, f"$.{name}", "int")).alias(name)
-        )
+        known = F.when(kind.isin(_INTEGRAL_VARIANTS), F.try_variant_get(obj, f"$.{name}", "int"))
+        out.append(F.when(v.isNull() & text.isNotNull(), _repeated_keys(text, name)).otherwise(known).alias(name))
     return out
 
 
+def _repeated_keys(text, name) -> Column:
+    """A counter of an object that has a key twice, which variants don't allow. As
+    the only item of an array, the object must end where the text does."""
+    item = lambda kind: F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<`{name}`:{kind}>>")
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(item("string")) == 1)
+    return F.when(whole, F.get(item("bigint"), 0)[name].try_cast("int"))
+
+
 def digits_only_int(text) -> Column:
     """Delete every non-digit, then read base-10 INT: '-5' gives 5, '1.5' gives 15;
     no digits or overflow gives NULL."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseline import schemas
+from pulseline.sources.wire import REJECT_CUT_OFF, REJECT_INVALID, REJECT_LEFTOVER, cut_lines, is_one_record
 
 # Fixed schemas of the engine's own inputs; other tables are read as stored.
 KNOWN = {
@@ -47,15 +48,18 @@ def read_search_responses(spark: SparkSession, path: str, multi_line=False):
     file with ``multi_line``.
 
     Returns ``(pages, rejects)``: the pages in the fixed nested schema, where
-    unused fields are ignored and missing ones are NULL; and each text that is no
-    such response, as ``source_file`` and ``response``. Blank lines are skipped."""
+    unused fields are ignored and missing ones are NULL; and each text that is not
+    one whole response, as ``source_file``, ``response`` and ``reason``. Blank lines
+    are skipped."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.SEARCH_PAGE.fields)
     texts = spark.read.text(path, wholetext=multi_line).where(F.trim("value") != "")
-    page = F.from_json("value", f"{fields}, `_corrupt_record` string", {"mode": "PERMISSIVE"})
-    read = texts.select(F.col("_metadata.file_path").alias("source_file"), "value", F.explode(F.array(page)).alias("_page"))
-    bad = F.col("_page._corrupt_record").isNotNull()
-    pages = read.where(~bad).select(*[F.col(f"_page.{f.name}") for f in schemas.SEARCH_PAGE.fields])
-    return pages, read.where(bad).select("source_file", F.col("value").alias("response"))
+    cut = cut_lines(texts.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("response")), "response", ("source_file", "response"))
+    page = F.from_json("response", f"{fields}, `_corrupt_record` string", {"mode": "PERMISSIVE"})
+    wrong = F.when(F.size("records") == 0, F.lit(REJECT_CUT_OFF)).when(~is_one_record(), F.lit(REJECT_LEFTOVER))
+    read = cut.select("source_file", "response", wrong.alias("_wrong"), F.explode(F.array(page)).alias("_page"))
+    reason = F.coalesce("_wrong", F.when(F.col("_page._corrupt_record").isNotNull(), F.lit(REJECT_INVALID)))
+    pages = read.where(reason.isNull()).select(*[F.col(f"_page.{f.name}") for f in schemas.SEARCH_PAGE.fields])
+    return pages, read.where(reason.isNotNull()).select("source_file", "response", reason.alias("reason"))
 
 
 def read_catalog_table(spark: SparkSession, name: str, cols=None) -> DataFrame:

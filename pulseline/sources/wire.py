@@ -3,9 +3,10 @@
 Splitting is a quote-aware scan expressed as one Java regular expression, so a
 line is cut in the JVM without a Python round trip. The pattern walks the line
 left to right: text outside records is skipped, '{' opens a record, JSON strings
-(with backslash escapes) are consumed whole, nested objects are matched to a
-fixed depth, and the record ends at the brace that closes it. A record that
-never closes (a cut-off tail) leaves the rest of the line as leftover text.
+(with backslash escapes) are consumed whole, nested objects are matched, and the
+record ends at the brace that closes it. Where objects are nested too deeply for
+the expression, the rest of the line goes through a fold that counts the depth. A
+record that never closes (a cut-off tail) leaves the rest as leftover text.
 """
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from pulseline.schemas import WIRE_FIELDS
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# Deepest nesting of objects inside one record that the splitter follows.
-MAX_DEPTH = 128
+# Deepest nesting of objects inside one record that the expression follows.
+MAX_DEPTH = 32
 
 
 def _object_pattern(depth: int) -> str:
@@ -32,16 +33,47 @@ RECORD = _object_pattern(MAX_DEPTH)
 _STEP = rf"(?s)\G([^{{]*+)({RECORD})"
 _WHITE = r"(?U)\s"
 
+REJECT_CUT_OFF = "no_whole_object"
 REJECT_LEFTOVER = "leftover_text"
 REJECT_INVALID = "invalid_json"
 REJECT_NO_ID = "missing_tweet_id"
 
 
+_TOKEN = r'[{}"\\]|[^{}"\\]++'
+
+
+def _deep_cuts(text):
+    """Where each record of ``text`` starts and ends, of any depth: an array of
+    ``after`` (end of the record before), ``start`` and ``end``, counted from 0."""
+    number = lambda x: F.lit(x).cast("int")
+    none = F.array().cast("array<struct<after:int,start:int,end:int>>")
+    first = F.struct(number(0).alias("at"), number(0).alias("depth"), number(0).alias("start"), number(0).alias("after"), F.lit(False).alias("quoted"), F.lit(False).alias("escaped"), none.alias("cuts"))
+
+    def step(s, token):
+        opens = ~s["quoted"] & (token == "{")
+        closes = ~s["quoted"] & (token == "}") & (s["depth"] > 0)
+        ends = closes & (s["depth"] == 1)
+        quote = (token == '"') & (s["depth"] > 0) & ~s["escaped"]
+        at = s["at"] + F.length(token)
+        return F.struct(
+            at.alias("at"),
+            (s["depth"] + opens.cast("int") - closes.cast("int")).alias("depth"),
+            F.when(opens & (s["depth"] == 0), s["at"]).otherwise(s["start"]).alias("start"),
+            F.when(ends, at).otherwise(s["after"]).alias("after"),
+            (s["quoted"] != quote).alias("quoted"),
+            (s["quoted"] & ~s["escaped"] & (token == "\\")).alias("escaped"),
+            F.when(ends, F.concat(s["cuts"], F.array(F.struct(s["after"].alias("after"), s["start"].alias("start"), at.alias("end"))))).otherwise(s["cuts"]).alias("cuts"),
+        )
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), first, step, lambda s: s["cuts"])
+
+
 def cut_lines(lines: DataFrame, value_col="value", keep=("line_id",)) -> DataFrame:
     """Per line: its ``records`` in order, and the ``leftover`` text outside them.
 
     The regex runs once per line, in its own projection; records, skipped text
-    and the unmatched tail are then cut from its matches."""
+    and the unmatched tail are then cut from its matches. A tail with more opening
+    braces than the regex can nest is folded."""
     value = F.col(value_col)
     matched = lines.select(*keep, value.alias("_value"), F.regexp_extract_all(value, F.lit(_STEP), 0).alias("_steps"))
     steps = F.col("_steps")
@@ -49,7 +81,25 @@ def cut_lines(lines: DataFrame, value_col="value", keep=("line_id",)) -> DataFra
     gaps = F.transform(steps, lambda s: s.substr(F.lit(1), F.instr(s, "{") - 1))
     consumed = F.aggregate(steps, F.lit(0), lambda acc, s: acc + F.length(s))
     tail = F.substring(F.col("_value"), consumed + 1, F.length(F.col("_value")))
-    return matched.select(*keep, records.alias("records"), F.concat(F.array_join(gaps, ""), tail).alias("leftover"))
+    cut = matched.select(*keep, records.alias("_records"), F.array_join(gaps, "").alias("_gaps"), tail.alias("_tail"))
+
+    tail = F.col("_tail")
+    deep = F.length(tail) - F.length(F.replace(tail, F.lit("{"), F.lit(""))) > MAX_DEPTH
+    cut = cut.withColumn("_cuts", F.when(deep, _deep_cuts(tail)))
+    piece = lambda start, end: F.substring(tail, start + 1, end - start)
+    more = F.transform("_cuts", lambda c: piece(c["start"], c["end"]))
+    between = F.array_join(F.transform("_cuts", lambda c: piece(c["after"], c["start"])), "")
+    rest = F.concat(between, F.substring(tail, F.coalesce(F.get("_cuts", F.size("_cuts") - 1)["end"], F.lit(0)) + 1, F.length(tail)))
+    return cut.select(
+        *keep,
+        F.when(deep, F.concat("_records", more)).otherwise(F.col("_records")).alias("records"),
+        F.concat("_gaps", F.when(deep, rest).otherwise(tail)).alias("leftover"),
+    )
+
+
+def is_one_record() -> F.Column:
+    """Of the columns of ``cut_lines``: whether a text is one JSON object and no more."""
+    return (F.size("records") == 1) & ~has_leftover()
 
 
 def has_leftover():

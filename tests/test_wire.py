@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseline import jobs
-from pulseline.functions import hour_parts, metrics_by_position, parse_instant
+from pulseline.functions import hour_parts, metrics_by_name, metrics_by_position, parse_instant
 from pulseline.sources.wire import split_concatenated_json
 from tests import brute
 
@@ -207,3 +207,38 @@ def test_split_follows_deep_nesting(spark):
     found, rejects = split_concatenated_json(lines)
     assert [r.record for r in found.orderBy("position").collect()] == records
     assert rejects.count() == 0
+
+
+def test_records_of_any_depth(spark):
+    """Made-up lines with deep records between flat ones, odd quotes and cut-off ends."""
+    deep = lambda n, inner='"}{ \\\\\\" é"': '{"a":' * n + inner + "}" * n
+    lines = [
+        deep(1) + deep(n) + 'stray "' + deep(2) + deep(n + 1, "1") + " " + deep(3) + tail
+        for n in (31, 32, 33, 129, 1000)
+        for tail in ("", "}", deep(200)[:-1], '{"cut')
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    records, rejects = split_concatenated_json(df)
+    got, left = collections.defaultdict(dict), {r.line_id: r.leftover for r in rejects.collect()}
+    for r in records.collect():
+        got[r.line_id][r.position] = r.record
+    for i, line in enumerate(lines):
+        want, rest = brute.scan(line)
+        assert [got[i][k] for k in sorted(got[i])] == want and len(want) == 5
+        assert left[i] == rest
+
+
+def test_repeated_keys_leave_counters_alone(spark):
+    texts = [
+        '{"like_count": 5, "x": 1, "x": {"y": 2}, "retweet_count": "7", "reply_count": 1.5, "quote_count": 3000000000}',
+        ' {"like_count": 5, "like_count": 6} ',
+        '{"like_count": 5, "x": 1, "x": 2} {"like_count": 6}',
+        '{"like_count": 5, "x": 1, "x": 2}, {"like_count": 6}',
+        '{"like_count": 5, "x": 1, "x": ',
+        '[{"like_count": 5, "x": 1, "x": 2}]',
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    got = [tuple(r) for r in df.select(*metrics_by_name("m")).collect()]
+    none = (None,) * 4
+    assert got == [(None, None, 5, None), (None, None, 6, None), none, none, none, none, none]
