@@ -10,6 +10,7 @@ from pulseline.operators.dimensions import counters_as_int
 from pulseline.operators.history import author_history
 from pulseline.operators.landing import latest_capture_per_post
 from pulseline.operators.posts import landing_from_pages
+from pulseline.plans import archive
 from pulseline.plans import warehouse as wh
 from pulseline.plans.facts_build import build_engagement_facts as _build_facts
 from pulseline.plans.merge import merge_capture
@@ -36,6 +37,19 @@ def append_partitioned_archive(spark: SparkSession, tables_dir: str, out_dir=Non
     return wh.read_partitioned_parquet(spark, path)
 
 
+def compact_hourly_archive(spark: SparkSession, tables_dir: str, database=None, appends=3) -> DataFrame:
+    """Land the archive's rows in several appends, so that each hour holds several
+    files, then compact it and read it back."""
+    db = _database(spark, database, "archive")
+    view = archive.create_archive(spark, db)
+    rows = read_table(spark, tables_dir, "landing_archive")
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(appends))
+    for i in range(appends):
+        archive.append_to_archive(rows.where(part == i), view)
+    archive.compact_archive(spark, db, view)
+    return spark.table(view)
+
+
 def overwrite_landing_table(spark: SparkSession, tables_dir: str, database=None) -> DataFrame:
     """Fill a landing table with the latest capture, then replace every row
     with the landing archive; counters are stored as text."""
@@ -155,7 +169,7 @@ def ingest_saved_search_pages(spark: SparkSession, tables_dir: str, out_dir=None
 
 def ingest_saved_responses(spark: SparkSession, path: str, out_dir=None, database=None, multi_line=False) -> DataFrame:
     """As ``ingest_saved_search_pages``, from search responses saved as JSON text.
-    What is no response goes to the table ``response_rejects``."""
+    What is no response goes to the table ``response_rejects``, with the reason."""
     pages, rejects = read_search_responses(spark, path, multi_line)
     db = _database(spark, database, "landing")
     wh.overwrite_fact_table(rejects, f"`{db}`.`response_rejects`")

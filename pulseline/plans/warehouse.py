@@ -15,7 +15,7 @@ from pulseline.schemas import COUNTERS, DIMENSIONS, HOUR_KEY, LANDING, LANDING_T
 _HOUR_DDL = "year INT, month INT, day INT, hour INT"
 
 
-def _ddl(schema) -> str:
+def columns_ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
@@ -31,7 +31,7 @@ def create_database(spark: SparkSession, database: str, location=None) -> None:
 
 def create_landing_table(spark: SparkSession, table: str) -> None:
     """The landing table: latest capture, counters stored as text."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(LANDING_TEXT)}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_ddl(LANDING_TEXT)}) USING parquet")
 
 
 def create_dimension_tables(spark: SparkSession, database: str) -> None:

@@ -53,6 +53,35 @@ def test_archive_append_keeps_both_writes(spark, tables, scratch):
     assert any(d.startswith("year=") for d in os.listdir(out))
 
 
+def test_compaction_keeps_every_distinct_row(spark, data_root, monkeypatch):
+    from pulseline.plans import archive
+
+    source = read_table(spark, f"{data_root}/odd", "landing_archive")
+    db = f"archive_{uuid.uuid4().hex[:8]}"
+    back = runs.compact_hourly_archive(spark, f"{data_root}/odd", db)
+    same(back, source.distinct())
+    assert back.schema.simpleString() == source.schema.simpleString()
+    files = collections.Counter(os.path.dirname(f) for f in back.inputFiles())
+    assert max(files.values()) == 1 and len(files) > 1
+    before = spark.table(archive.current_version(spark, f"`{db}`.`archive`"))
+    assert before.count() == back.count()
+
+    insert = archive.wh.insert_dynamic_partitions
+
+    def stopped(rows, table):
+        insert(rows.limit(10), table)
+        raise RuntimeError("stopped")
+
+    view = f"`{db}`.`archive`"
+    monkeypatch.setattr(archive.wh, "insert_dynamic_partitions", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        archive.compact_archive(spark, db, view)
+    same(spark.table(view), source.distinct())
+    monkeypatch.setattr(archive.wh, "insert_dynamic_partitions", insert)
+    archive.compact_archive(spark, db, view)
+    same(spark.table(view), source.distinct())
+
+
 def test_landing_table_overwrite(spark, tables):
     back = runs.overwrite_landing_table(spark, tables)
     archive = read_table(spark, tables, "landing_archive")
@@ -341,13 +370,15 @@ def test_saved_responses_as_json(spark, data_root, scratch):
     out = fresh(scratch, "responses") + "/json"
     pages.write.json(out)
     with open(f"{out}/extra.json", "w") as f:
-        f.write('\n{"page_id": 1, "data": [\n')  # a made-up response, cut off
+        # Made-up responses: cut off, two on one line, not JSON inside, and no object.
+        bad = {'{"page_id": 1, "data": [': "no_whole_object", '{"page_id": 1} {"page_id": 2}': "leftover_text", '{"page_id": x}': "invalid_json", "[]": "no_whole_object"}
+        f.write("\n" + "\n".join(bad))
     read, rejects = read_search_responses(spark, out)
     same(flatten_posts(read), flatten_posts(pages))
-    assert [r.response for r in rejects.collect()] == ['{"page_id": 1, "data": [']
+    assert {r.response: r.reason for r in rejects.collect()} == bad
     db = f"responses_{uuid.uuid4().hex[:8]}"
     same(runs.ingest_saved_responses(spark, out, fresh(scratch, "pages"), db), runs.ingest_saved_search_pages(spark, d))
-    assert spark.table(f"{db}.response_rejects").count() == 1
+    assert spark.table(f"{db}.response_rejects").count() == len(bad)
 
 
 def test_text_lines_land_like_parquet_lines(spark, tables, scratch):
