@@ -18,7 +18,7 @@ from pulseline.functions import (
     parse_instant,
 )
 from pulseline.operators import dimensions as dims
-from pulseline.operators import coverage, facts, graph, posts, publicity, reports, tokens, wire_reports
+from pulseline.operators import coverage, facts, forecast, graph, posts, publicity, reports, tokens, wire_reports
 from pulseline.operators.landing import latest_capture_per_post as _latest
 from pulseline.sources import read_table
 
@@ -385,9 +385,11 @@ def topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pulseline.operators.learning import hourly_engagement_forecast as forecast
+    return forecast.hourly_engagement_forecast(_posts(spark, tables_dir))
 
-    return forecast(_posts(spark, tables_dir))
+
+def hourly_engagement_forecast_backtest(spark: SparkSession, tables_dir: str, test_days=3) -> DataFrame:
+    return forecast.hourly_engagement_forecast_backtest(_posts(spark, tables_dir), test_days)
 
 
 def job_alert_text_classifier(spark: SparkSession, tables_dir: str, model_dir=None) -> DataFrame:

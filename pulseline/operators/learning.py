@@ -1,18 +1,15 @@
-"""Models with Spark ML: a text classifier for job alerts, topic clusters of
-post texts, and a next-hour engagement forecast."""
+"""Models with Spark ML: a text classifier for job alerts and topic clusters of
+post texts."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, NGram, Normalizer, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseline.functions import parse_instant
-from pulseline.functions.timeparts import MICROS_PER_HOUR, hour_index
-from pulseline.operators.reports import hourly_calendar_fill
 
 LABELS_FROM = "2025-06-06T00:00:00Z"
 
@@ -92,51 +89,3 @@ def topic_clusters(posts: DataFrame, k=8, seed=7, top_terms=8) -> DataFrame:
     return summary.join(top, "topic", "left").select(
         F.col("topic").cast("int"), "posts", "job_alert_share", "likes", "avg_likes", "top_terms"
     )
-
-
-def hourly_engagement_forecast(posts: DataFrame, labels_from=LABELS_FROM, test_hours=48) -> DataFrame:
-    """Next-hour likes of job alerts per work mode from a linear model on the
-    previous hour, the same hour a day earlier and the trailing 24-hour mean,
-    fitted on every past hour of every mode. Posts before ``labels_from`` were all
-    labelled job alerts and take no part.
-
-    Returns the forecast hour per mode. ``mean_error`` is the mean absolute error,
-    over the last ``test_hours`` hours, of a model fitted on the hours before them;
-    ``last_hour_error`` is that of repeating the previous hour's likes."""
-    current = posts.where(parse_instant(F.col("created_at")) >= parse_instant(F.lit(labels_from)))
-    cal = hourly_calendar_fill(current).select(
-        "work_location", hour_index(F.col("hour_start")).alias("_h"), F.col("likes").cast("double").alias("likes")
-    )
-    last = cal.groupBy("work_location").agg(F.max("_h").alias("_h"))
-    nxt = last.select("work_location", (F.col("_h") + 1).alias("_h"), F.lit(None).cast("double").alias("likes"))
-    series = cal.unionByName(nxt)
-    w = Window.partitionBy("work_location").orderBy("_h")
-    feats = series.select(
-        "work_location",
-        "_h",
-        "likes",
-        F.lag("likes", 1).over(w).alias("lag_1h"),
-        F.lag("likes", 24).over(w).alias("lag_24h"),
-        F.avg("likes").over(w.rowsBetween(-24, -1)).alias("mean_24h"),
-    ).where(F.col("lag_1h").isNotNull() & F.col("lag_24h").isNotNull())
-    assembler = VectorAssembler(inputCols=["lag_1h", "lag_24h", "mean_24h"], outputCol="features")
-    past = assembler.transform(feats.where(F.col("likes").isNotNull())).join(last.withColumnRenamed("_h", "_last"), "work_location")
-    recent = F.col("_h") > F.col("_last") - test_hours
-    regression = LinearRegression(labelCol="likes", featuresCol="features", regParam=0.01)
-    tested = regression.fit(past.where(~recent)).transform(past.where(recent))
-    errors = tested.agg(
-        F.avg(F.abs(F.greatest("prediction", F.lit(0.0)) - F.col("likes"))).alias("model"),
-        F.avg(F.abs(F.col("lag_1h") - F.col("likes"))).alias("last_hour"),
-    ).first()
-    model = regression.fit(past)
-    ahead = model.transform(assembler.transform(feats.where(F.col("likes").isNull())))
-    return ahead.select(
-        "work_location",
-        F.timestamp_micros(F.col("_h") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_likes"),
-        "lag_1h",
-        "lag_24h",
-        "mean_24h",
-        F.lit(errors["model"]).alias("mean_error"),
-        F.lit(errors["last_hour"]).alias("last_hour_error"),
-    )

@@ -353,7 +353,7 @@ def test_post_clusters_look_behind_an_unlike_first_text(spark):
 
 
 def test_forecast_learns_a_daily_cycle(spark):
-    from pulseline.operators.learning import hourly_engagement_forecast
+    from pulseline.operators.forecast import hourly_engagement_forecast
 
     # Made-up posts: one an hour, whose likes repeat every day.
     posts = spark.range(24 * 8).selectExpr(
@@ -364,3 +364,30 @@ def test_forecast_learns_a_daily_cycle(spark):
     rows = {r.work_location: r for r in hourly_engagement_forecast(posts).collect()}
     assert rows["Remote"].mean_error < rows["Remote"].last_hour_error / 5
     assert abs(rows["Remote"].forecast_likes) < 10
+
+
+def test_backtest_sees_no_later_post(spark, data_root):
+    """Errors follow from the forecasts made with the posts of earlier hours alone."""
+    from pulseline.operators import forecast
+
+    d = f"{data_root}/sf0.001"
+    posts = jobs.latest_capture_per_post(spark, d).persist()
+    every = forecast.tested(posts, 72)
+    found = {(r.work_location, r._h): r for r in every.collect()}
+    last = max(h for _, h in found)
+    for h in (last - 71, last - 30):
+        earlier = posts.where(forecast.hour_index_of_parts() < h)
+        for r in forecast.forecasts(forecast.hourly_terms(earlier)).where("likes is null").collect():
+            if r._h == h:  # the hour before had an alert
+                assert r.forecast == pytest.approx(found[r.work_location, h].forecast)
+    got = {r.work_location: r for r in jobs.hourly_engagement_forecast_backtest(spark, d).collect()}
+    likes = {(r.work_location, r.hour_start): r.likes for r in jobs.hourly_calendar_fill(spark, d).collect()}
+    hours = sorted({h for _, h in likes})
+    for mode, r in got.items():
+        naive = [abs(likes[mode, b] - likes[mode, a]) for a, b in zip(hours[-73:], hours[-72:])]
+        model = [abs(x.forecast - x.likes) for (m, h), x in found.items() if m == mode and last - 72 <= h < last]
+        assert (r.hours, r.naive_mae, r.forecast_mae) == (72, pytest.approx(sum(naive) / 72), pytest.approx(sum(model) / 72))
+    assert len(got) == 4
+    assert forecast.hourly_engagement_forecast_backtest(posts.limit(0)).count() == 0
+    assert forecast.hourly_engagement_forecast(posts.limit(0)).count() == 0
+    posts.unpersist()
