@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulseline.llm.batches import pieces
 from pulseline.llm.rolling import shingle_sets
-from pulseline.llm.tables import written
+from pulseline.llm.tables import Workspace, written
 from pulseline.operators.graph import connected_components
 from pulseline.sources import read_table
 
@@ -97,7 +97,7 @@ def plausible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
     differing bits, the sets differ in d grams or more."""
 
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches, "bits_a"):
             keep = []
             for a, b, n, m in zip(*(batch[c].to_pylist() for c in ("bits_a", "bits_b", "n_a", "n_b"))):
                 x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -147,9 +147,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one document, linked by any of its texts. A null ``doc_id`` is linked with
     nothing and has no component. Other columns are not read."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(signatures(docs, width, percent), "signatures")
+    with Workspace(docs.sparkSession, "near-duplicates") as work:
+        return written(grouped(docs, width, percent, work), "groups")
+
+
+def grouped(docs: DataFrame, width: int, percent: int, work: Workspace) -> DataFrame:
+    signed = work.written(signatures(docs, width, percent), "signatures")
+    members = work.written(signed.select("doc_id", "n", "name"), "members")
     named = signed.where("n > 0 and doc_id is not null")
-    classes = written(named.groupBy("name", "n").agg(F.min("doc_id").alias("class")), "classes")
+    classes = work.written(named.groupBy("name", "n").agg(F.min("doc_id").alias("class")), "classes")
     heads = named.join(classes.select(F.col("class").alias("doc_id"), "name", "n"), ["doc_id", "name", "n"], "left_semi")
 
     # A set and its partner differ in size by the threshold at most, which is
@@ -157,9 +163,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     band = F.floor(F.log(F.col("n").cast("double")) / (math.log(100 / percent) + 1e-6)).cast("int")
     cells = heads.select("doc_id", "n", F.posexplode("heads").alias("at", "gram"), band.alias("band"))
     shared = cells.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("gram")
+    shared = work.written(shared, "shared")  # apart from the join, so that their shuffles don't add up
     cells = cells.join(shared, "gram").select("doc_id", "n", "at", "gram", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-    cells = written(cells, "tiles")
-    bitmaps = written(heads.select("doc_id", "n", "bitmap"), "bitmaps")
+    cells = work.written(cells, "tiles")
+    bitmaps = work.written(heads.select("doc_id", "n", "bitmap"), "bitmaps")
+    work.drop("signatures", "shared")
 
     # In the tile of the first gram that two sets share, neither's grams before it
     # are shared. Pairs that this rules out in every tile are below the threshold.
@@ -169,37 +177,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # The class with the fewest rare grams is likely what the others were copied from.
     centre = cells.groupBy(*tile).agg(F.min(F.struct("at", "doc_id", "n")).alias("c")).select(*tile, "c.*")
-    star = side(written(centre, "centres"), "a").join(side(cells, "b"), tile).where(fits & (F.col("doc_id_a") != F.col("doc_id_b")))
+    star = side(work.written(centre, "centres"), "a").join(side(cells, "b"), tile).where(fits & (F.col("doc_id_a") != F.col("doc_id_b")))
     star = star.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
-    close = written(plausible(star, bitmaps, percent), "pairs")
+    close = work.written(plausible(star, bitmaps, percent), "star-pairs")
 
     def apart(links):
         """Pairs of one tile that the links leave in different components."""
         found = connected_components(links.toDF("src", "dst")).select(F.col("node").alias("doc_id"), "component")
         placed = cells.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         mixed = placed.groupBy(*tile).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_ = written(placed.join(written(mixed.select(*tile), "mixed"), tile), "open")
+        open_ = work.written(placed.join(work.written(mixed.select(*tile), "mixed"), tile), "open")
         rest = side(open_, "a").join(side(open_, "b"), tile).where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & fits)
         return rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
-    close = written(close.union(plausible(apart(close), bitmaps, percent)), "pairs")
+    close = work.written(close.union(plausible(apart(close), bitmaps, percent)), "pairs")
+    work.drop("mixed", "open")
     ids = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    sets = written(gram_sets(docs, ids, width), "sets")
-    links = written(verified(close, sets, percent), "links")
+    sets = work.written(gram_sets(docs, ids, width), "sets")
+    links = work.written(verified(close, sets, percent), "links")
     # Whatever may still be joined has a plausible partner, so its set is at hand.
-    left = plausible(apart(links), bitmaps, percent).join(close, ["a", "b"], "left_anti")
+    left = work.written(plausible(apart(links), bitmaps, percent).join(close, ["a", "b"], "left_anti"), "left")
+    work.drop("mixed", "open", "tiles", "bitmaps")
     links = links.union(verified(left, sets, percent))
 
     found = connected_components(links.toDF("src", "dst")).select(F.col("node").alias("class"), "component")
     placed = classes.join(found, "class", "left").select("name", "n", F.coalesce("component", "class").alias("component_id"))
-    return signed.join(placed, ["name", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    return members.join(placed, ["name", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that are near duplicates of one with a
     smaller ``doc_id``, directly or over others. All columns stay. Rows with a
     null ``doc_id`` or without words stay; rows with one ``doc_id`` share a fate."""
-    found = written(near_duplicates(docs, width, percent), "groups")
+    found = near_duplicates(docs, width, percent)
     return docs.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
