@@ -1,5 +1,6 @@
 """Cuts Arrow batches into pieces whose texts fit a worker's memory."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -9,9 +10,18 @@ import pyarrow.compute as pc
 PIECE_BYTES = 4 << 20
 
 
+def give_back_memory() -> None:
+    """Returns memory that is free to the system. Spark keeps a worker for later
+    tasks, and what idle ones hold would add up."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with at most ``limit`` bytes of text each, or with
     lists of ``limit`` / 8 items; a longer value stands alone, whole."""
+    give_back_memory()
     for batch in batches:
         values = batch[column]
         sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -23,6 +33,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        batch = values = None
+    give_back_memory()
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

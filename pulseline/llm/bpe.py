@@ -2,9 +2,9 @@
 decoding through a table of pieces.
 
 A text is cut at spaces and line feeds, which no token crosses. Each Spark task
-keeps a table of the distinct words of the texts in hand, encodes every word of
-it once, and takes the ids back to the places where the words stand. Decoding
-looks every id up in the vocabulary's table of pieces. Nothing is shuffled."""
+keeps a table of the distinct words that it has met, encodes every word once, and
+takes the ids back to the places where the words stand. Decoding looks every id up
+in the vocabulary's table of pieces, without leaving the JVM. Nothing is shuffled."""
 
 import json
 import os
@@ -114,23 +114,11 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     one space between, as a tokenizer without a decoder step writes them. Ids
     that are null or outside the vocabulary add nothing; null ids give an empty
     text."""
-    definition = read_definition(tokenizer_path)
-
-    def run(batches):
-        tokenizer = load_tokenizer(definition)
-        top = max(tokenizer.get_vocab().values())
-        table = pa.array([tokenizer.id_to_token(i) for i in range(top + 1)] + [None])
-        for batch in pieces(batches, "ids"):
-            lists = pc.fill_null(batch["ids"], pa.scalar([], batch["ids"].type))
-            ids = pc.fill_null(lists.flatten(), -1).to_numpy()
-            ids = np.where((ids < 0) | (ids > top), np.int32(top + 1), ids)
-            offsets = lists.offsets.to_numpy()
-            spelled = pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), table.take(pa.array(ids, pa.int32())))
-            text = pc.binary_join(pc.cast(spelled, pa.list_(pa.string())), " ") if not spelled.values.null_count else pa.array([" ".join(p for p in x if p is not None) for x in spelled.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, text], ["doc_id", "ids", "decoded"])
-
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")
+    tokenizer = load_tokenizer(read_definition(tokenizer_path))
+    pieces_by_id = [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values()) + 1)]
+    table = F.from_json(F.lit(json.dumps(pieces_by_id)), "array<string>")
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return tokens.select("doc_id", ids.alias("ids"), F.array_join(F.transform(ids, lambda i: F.get(table, i)), " ").alias("decoded"))
 
 
 def digests(tokens: DataFrame) -> DataFrame:
