@@ -8,11 +8,8 @@ hour at once, and no later post can change an earlier forecast.
 
 All tables here have one row for each hour of the span and work mode at most."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from pulseline.functions import classify_tweet_type, is_job_alert
 from pulseline.functions.timeparts import MICROS_PER_HOUR, has_hour_parts, hour_index, hour_index_of_parts
@@ -54,20 +51,22 @@ def hourly_terms(posts: DataFrame) -> DataFrame:
     return terms.withColumn("_usable", F.col("_recent") & F.col("likes").isNotNull() & F.col("lag_24h").isNotNull()).drop("_recent")
 
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def solved(sums: pd.Series) -> pd.Series:
-    """Weights of the terms from the sums of their products. A tiny penalty keeps
-    terms that tell the same apart; terms that were always 0 get no weight."""
-    rows = np.stack(sums.to_list())
-    squares, answers = np.zeros((len(rows), len(TERMS), len(TERMS))), np.zeros((len(rows), len(TERMS)))
-    for (a, b), value in zip(PRODUCTS, rows.T):
-        if b == "likes":
-            answers[:, TERMS.index(a)] = value
-        else:
-            squares[:, TERMS.index(a), TERMS.index(b)] = squares[:, TERMS.index(b), TERMS.index(a)] = value
-    scale = np.sqrt(np.maximum(np.einsum("nii->ni", squares), 1e-300))
-    even = squares / scale[:, :, None] / scale[:, None, :] + SHRINK * np.eye(len(TERMS))
-    return pd.Series(list(np.linalg.solve(even, (answers / scale)[:, :, None])[:, :, 0] / scale))
+def solved(sums: DataFrame) -> DataFrame:
+    """Per hour, the weight of each term (``_w0`` and so on) that the sums of products
+    lead to, by elimination. A tiny penalty keeps terms that tell the same apart;
+    terms that were always 0 get no weight."""
+    size = len(TERMS)
+    scale = [F.greatest(F.sqrt(F.col(f"`{t}*{t}`")), F.lit(1e-150)) for t in TERMS]
+    product = lambda i, j: F.col(f"`{TERMS[min(i, j)]}*{TERMS[max(i, j)]}`") / scale[i] / scale[j] + (SHRINK if i == j else 0.0)
+    rows = [[*(product(i, j) for j in range(size)), F.col(f"`{t}*likes`") / scale[i]] for i, t in enumerate(TERMS)]
+    columns = lambda rows: [value.alias(f"_{i}{j}") for i, row in enumerate(rows) for j, value in enumerate(row)]
+    kept = ["_h", *(f"_s{i}" for i in range(size))]
+    matrix = sums.select("_h", *[x.alias(f"_s{i}") for i, x in enumerate(scale)], *columns(rows))
+    cell = lambda i, j: F.col(f"_{i}{j}")
+    for k in range(size):
+        pivot = [cell(k, j) / cell(k, k) for j in range(size + 1)]
+        matrix = matrix.select(*kept, *columns([[pivot[j] if i == k else cell(i, j) - cell(i, k) * pivot[j] for j in range(size + 1)] for i in range(size)]))
+    return matrix.select("_h", *[(cell(i, size) / F.col(f"_s{i}")).alias(f"_w{i}") for i in range(size)])
 
 
 def forecasts(terms: DataFrame) -> DataFrame:
@@ -76,10 +75,10 @@ def forecasts(terms: DataFrame) -> DataFrame:
     used = lambda c: F.when(F.col("_usable"), c).otherwise(0.0)
     hourly = terms.groupBy("_h").agg(*[F.sum(used(F.col(a) * F.col(b))).alias(f"{a}*{b}") for a, b in PRODUCTS])
     before = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-    sums = hourly.select("_h", F.array(*[F.coalesce(F.sum(f"{a}*{b}").over(before), F.lit(0.0)) for a, b in PRODUCTS]).alias("_sums"))
-    models = sums.where(F.col("_sums")[0] > len(TERMS)).select("_h", solved("_sums").alias("_w"))
-    value: Column = sum((F.col("_w")[i] * F.col(t) for i, t in enumerate(TERMS)), F.lit(0.0))
-    return terms.join(models, "_h", "left").withColumn("forecast", F.greatest(F.coalesce(value, F.col("lag_1h")), F.lit(0.0))).drop("_w")
+    sums = hourly.select("_h", *[F.sum(f"`{a}*{b}`").over(before).alias(f"{a}*{b}") for a, b in PRODUCTS])
+    models = solved(sums.where(F.col("`one*one`") > len(TERMS)))
+    value: Column = sum((F.col(f"_w{i}") * F.col(t) for i, t in enumerate(TERMS)), F.lit(0.0))
+    return terms.join(models, "_h", "left").withColumn("forecast", F.greatest(F.coalesce(value, F.col("lag_1h")), F.lit(0.0))).select(*terms.columns, "forecast")
 
 
 def tested(posts: DataFrame, test_hours: int) -> DataFrame:
