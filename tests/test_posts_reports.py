@@ -352,6 +352,30 @@ def test_post_clusters_look_behind_an_unlike_first_text(spark):
     assert got == dict.fromkeys(["100", "101", "102"], "100")
 
 
+def test_post_clusters_leave_no_similar_pair_apart(spark):
+    """Made-up offers from one template, half of them reposted with a small change.
+    The result is checked against all pairs."""
+    import random
+
+    from pulseline.operators.similarity import near_duplicate_post_clusters
+
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(7))
+    texts = {}
+    for i in range(300):
+        offer = " ".join(word() for _ in range(4))
+        texts[str(2 * i + 1)] = f"we are hiring now: {offer}, apply with your letter"
+        if i % 2:
+            texts[str(2 * i + 2)] = f"we are hiring now: {offer}, apply with your letters"
+    posts = spark.createDataFrame([(k, "A", v) for k, v in texts.items()], "tweet_id string, author_name string, tweet_text string")
+    got = {r.tweet_id: r.cluster_id for r in near_duplicate_post_clusters(posts, bands=2).collect()}
+    grams = {k: {v[i : i + 5] for i in range(len(v) - 4)} for k, v in texts.items()}
+    alike = lambda a, b: 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])
+    assert len(got) >= 300 and all(alike(k, name) for k, name in got.items())
+    lone = set(texts) - set(got)
+    assert not any(alike(a, b) for a in lone for b in lone | set(got.values()) if a != b)
+
+
 def test_forecast_learns_a_daily_cycle(spark):
     from pulseline.operators.forecast import hourly_engagement_forecast
 
