@@ -38,17 +38,17 @@ def validity_intervals(changes: DataFrame, until: Column) -> DataFrame:
 
 
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row for each ``page_id`` and ``fetched_at`` of ``captures``: these,
-    ``host``, ``lists`` (names of the lists that held the host or a domain above
-    it at that time, sorted) and ``blocked``.
+    """One row for each distinct ``page_id``, ``url`` and ``fetched_at`` of
+    ``captures``: these, ``host``, ``lists`` (names of the lists that held the host
+    or a domain above it at that time, sorted) and ``blocked``.
 
-    A capture without a time or host is on no list. Repeated rows are one; of
-    several addresses with one id and time, the smallest counts."""
-    pages = captures.groupBy("page_id", "fetched_at").agg(F.min("url").alias("url")).select("page_id", "fetched_at", host_of(F.col("url")).alias("host"))
+    A capture without a time or host is on no list."""
+    capture = ["page_id", "url", "fetched_at"]
+    pages = captures.select(*capture).distinct().withColumn("host", host_of(F.col("url")))
     last = captures.agg(F.max("fetched_at").alias("last")).first()["last"]
     active = validity_intervals(changes, F.lit(last).cast("timestamp") + F.expr("interval 1 second"))
-    asked = pages.where("host != '' and fetched_at is not null").select("page_id", "fetched_at", F.trunc("fetched_at", "month").alias("month"), F.explode(domains_of(F.col("host"))).alias("domain"))
-    hits = asked.join(active, ["domain", "month"]).where("since <= fetched_at and fetched_at < till").select("page_id", "fetched_at", "list", F.lit("").alias("host"))
-    every = pages.select("page_id", "fetched_at", F.lit(None).cast("string").alias("list"), "host").unionByName(hits)
-    found = every.groupBy("page_id", "fetched_at").agg(F.max("host").alias("host"), F.array_sort(F.collect_set("list")).alias("lists"))
+    asked = pages.where("host != '' and fetched_at is not null").select(*capture, F.trunc("fetched_at", "month").alias("month"), F.explode(domains_of(F.col("host"))).alias("domain"))
+    hits = asked.join(active, ["domain", "month"]).where("since <= fetched_at and fetched_at < till").select(*capture, "list", F.lit("").alias("host"))
+    every = pages.select(*capture, F.lit(None).cast("string").alias("list"), "host").unionByName(hits)
+    found = every.groupBy(*capture).agg(F.max("host").alias("host"), F.array_sort(F.collect_set("list")).alias("lists"))
     return found.withColumn("blocked", F.size("lists") > 0)

@@ -36,3 +36,11 @@ def test_odd_rows(spark):
     assert got == [("1", []), ("2", []), ("3", []), ("4", ["p"]), ("None", ["p"])]
     assert url_filters.filter_captures(pages.limit(0), changes).count() == 0
     assert not any(r.blocked for r in url_filters.filter_captures(pages, changes.limit(0)).collect())
+
+
+def test_addresses_of_one_id_and_time_are_judged_apart(spark):
+    urls = ["http://a.example.net/", "http://example.org/", None]
+    pages = spark.createDataFrame([(None, u, START, "") for u in urls], CAPTURES)
+    changes = spark.createDataFrame([("p", "example.org", START, "add", 1)], CHANGES)
+    got = {r.url: r.blocked for r in url_filters.filter_captures(pages, changes).collect()}
+    assert got == {urls[0]: False, urls[1]: True, None: False}
