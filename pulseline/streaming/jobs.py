@@ -191,7 +191,10 @@ def streaming_hourly_engagement_late_cutoff(spark: SparkSession, source: str, ro
 
     q = _start(agg.writeStream.outputMode("update").foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()
     drain(q)
-    return spark.read.parquet(table).select("hour_start", "records", "likes", "late_dropped")
+    columns = "hour_start timestamp, records long, likes long, late_dropped long"
+    if not path_exists(spark, table):  # no record has arrived yet
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(table)
 
 
 def streaming_latest_post_state(spark: SparkSession, source: str, root: str, table: str, available_now=True, max_files_per_trigger=None) -> DataFrame:

@@ -6,10 +6,11 @@ its own. Per micro-batch the job:
 1. appends the batch to the archive (in its own batch partition, so a replay
    rewrites rather than duplicates);
 2. finds the hours it touches: the hours of its rows, and the hours where the
-   same posts already sit (a re-captured post can move), looked up in a small
-   post-to-hour index to which each batch appends its own posts;
+   same posts already sit (a re-captured post can move), looked up in a
+   post-to-hour index, of which it reads only its posts' parts;
 3. re-chooses one row per post (greatest counters) over those hours' current
-   rows plus the batch, which is order-free and idempotent;
+   rows plus the batch, which is order-free and idempotent, and saves the result,
+   so that a batch stopped while it replaces hours can finish from there;
 4. rewrites only those hour partitions of the post table, the four dimensions
    and the three facts (dynamic partition overwrite), and empties touched
    hours that no longer hold rows;
@@ -22,6 +23,7 @@ replaying a batch reproduces the same partitions.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pulseline.operators.dimensions import DIMENSION_BUILDERS, counters_as_int
 from pulseline.operators.facts import ENGAGEMENT_GROUP, facts_from_posts
@@ -30,7 +32,8 @@ from pulseline.plans import warehouse as wh
 from pulseline.plans.facts_build import FACT_TABLES
 from pulseline.schemas import COUNTERS, HOUR_KEY, LANDING, LANDING_COLUMNS, LANDING_TEXT
 from pulseline.session import ensure_checkpoint_dir
-from pulseline.streaming.sinks import drain, path_exists, write_batch
+from pulseline.streaming.places import add_places, holds, hours_of
+from pulseline.streaming.sinks import BATCH_COLUMN, drain, path_exists, write_batch
 
 POSTS_TABLE = "posts_latest"
 
@@ -114,16 +117,22 @@ def refresh_batch(batch: DataFrame, batch_id: int, database: str, root: str) ->
     with_dynamic_overwrite(batch.sparkSession, lambda: _refresh(batch, batch_id, database, root))
 
 
-def index_schema(ids: DataFrame, key: str) -> str:
-    return f"{key} {ids.schema[key].dataType.simpleString()}, " + ", ".join(f"{c} int" for c in HOUR_KEY)
+def hours_in(rows: DataFrame) -> dict:
+    return {tuple(h): h for h in rows.select(*HOUR_KEY).distinct().collect()}
 
 
-def _previous_hours(spark: SparkSession, index: str, ids: DataFrame, key: str):
-    """Hours where the keys in ``ids`` sit or sat before."""
-    if not path_exists(spark, index):
-        return []
-    rows = spark.read.schema(index_schema(ids, key)).parquet(index).join(ids, key, "left_semi")
-    return rows.select(*HOUR_KEY).distinct().collect()
+def interrupted_rows(spark: SparkSession, index: str, batch_id: int, schema) -> DataFrame | None:
+    """What a batch was writing when it was stopped, if it had begun to replace hours."""
+    path = saved_rows(index, batch_id)
+    if holds(spark, index, batch_id) or not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    rows = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, IntegerType())])).parquet(path).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+    return None if rows.isEmpty() else rows
+
+
+def saved_rows(index: str, batch_id: int) -> str:
+    """Two folders take turns, so the rows of an unfinished batch stay until it is done."""
+    return f"{index}_replacing/{batch_id % 2}"
 
 
 def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key: str, combine, derive=None):
@@ -133,22 +142,36 @@ def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key:
     by some order). Only the hours of the batch's rows and the hours those keys
     sat in before (from an index of keys and hours) are read and rewritten; hours
     left empty are dropped. ``derive(fresh, hours)`` then updates what depends on
-    those hours, before the index learns the new places. The caller sets dynamic partition overwrite on the batch's session."""
+    those hours, before the index learns the new places. The caller sets dynamic
+    partition overwrite on the batch's session.
+
+    The new rows of all these hours are written beside the index before the first
+    hour is replaced. A batch that was stopped in between takes them from there when
+    it runs again, so no row is lost."""
     spark = batch.sparkSession
     cols = spark.table(table).columns
     best = combine(batch.select(*cols))
     ids = best.select(key)
-    hours = best.select(*HOUR_KEY).distinct().collect()
-    hours = list({tuple(h): h for h in hours + _previous_hours(spark, index, ids, key)}.values())
+    hours = hours_in(best) | {tuple(h): h for h in hours_of(ids, index, key)}
     if not hours:
         return
-    current = spark.table(table).where(in_hours(hours))
     ensure_checkpoint_dir(spark)
-    fresh = combine(current.select(*cols).unionByName(best)).checkpoint(eager=True)
-    replace_hours(spark, table, fresh, hours)
+    saved = interrupted_rows(spark, index, batch_id, best.schema)
+    if saved is None:
+        rows = combine(spark.table(table).where(in_hours(hours.values())).select(*cols).unionByName(best))
+        path = saved_rows(index, batch_id)
+        rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        fresh = spark.read.schema(rows.schema).parquet(path)
+    else:
+        # The table may lack rows of the hours that were being replaced.
+        whole = hours_in(saved)
+        others = [h for k, h in hours.items() if k not in whole]
+        fresh = combine(spark.table(table).where(in_hours(others)).select(*cols).unionByName(saved).unionByName(best)).checkpoint()
+        hours |= whole
+    replace_hours(spark, table, fresh, hours.values())
     if derive:
-        derive(fresh, hours)
-    write_batch(fresh.join(ids, key, "left_semi").select(key, *HOUR_KEY), index, batch_id)
+        derive(fresh, hours.values())
+    add_places(fresh.join(ids, key, "left_semi"), index, key, batch_id)
 
 
 def apply_to_posts(batch: DataFrame, batch_id: int, posts_table: str, index: str, derive=None) -> None:

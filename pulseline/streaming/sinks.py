@@ -29,6 +29,16 @@ def path_exists(spark, path: str) -> bool:
     return fs.exists(p)
 
 
+def children(spark, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(p)]
+
+
 def key_bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 

@@ -339,7 +339,7 @@ def test_refresh_stopped_halfway_and_replayed(spark, scratch, monkeypatch, stops
     wh.create_database(spark, db, f"{root}/tables")
     create_refresh_tables(spark, db)
     refresh_batch(spark.createDataFrame([row(1, 10)], LANDING), 0, db, root)
-    replace, write = refresh.replace_hours, refresh.write_batch
+    replace, write = refresh.replace_hours, refresh.add_places
 
     def stop_after(action, name_at):
         def run(*args, **kwargs):
@@ -350,17 +350,68 @@ def test_refresh_stopped_halfway_and_replayed(spark, scratch, monkeypatch, stops
         return run
 
     monkeypatch.setattr(refresh, "replace_hours", stop_after(replace, 1))
-    monkeypatch.setattr(refresh, "write_batch", stop_after(write, 1))
+    monkeypatch.setattr(refresh, "add_places", stop_after(write, 1))
     moved = spark.createDataFrame([row(5, 11)], LANDING)
     with pytest.raises(RuntimeError, match="stopped"):
         refresh_batch(moved, 1, db, root)
     monkeypatch.setattr(refresh, "replace_hours", replace)
-    monkeypatch.setattr(refresh, "write_batch", write)
+    monkeypatch.setattr(refresh, "add_places", write)
     refresh_batch(moved, 1, db, root)
     for table in ["posts_latest", "metrics_raw", "tweet_engagement_hour_processed", "tweet_location_processed"]:
         assert [r.hour for r in spark.table(f"{db}.{table}").collect()] == [11], table
 
 
+def test_refresh_stopped_while_it_replaces_an_hour(spark, scratch, monkeypatch):
+    """The hour's old files are gone and the new ones not there yet: no post is lost."""
+    from pulseline.plans import warehouse as wh
+    from pulseline.schemas import LANDING
+    from pulseline.streaming import refresh
+
+    # Made-up posts of one hour; only the second one comes again.
+    def row(post, likes):
+        return (post, "hiring now", "2025-06-02T10:05:00Z", "Cairo", "en", "A", "false", likes, 0, likes, 0, "Job Alert", "Other", 2025, 6, 2, 10)
+
+    db, root = f"replacing_{uuid.uuid4().hex[:8]}", fresh(scratch, "replacing")
+    wh.create_database(spark, db, f"{root}/tables")
+    create_refresh_tables(spark, db)
+    refresh_batch(spark.createDataFrame([row("1", 1), row("2", 1)], LANDING), 0, db, root)
+    replace = refresh.replace_hours
+
+    def stopped(spark, table, rows, hours):
+        replace(spark, table, rows.limit(0), hours)
+        raise RuntimeError("stopped")
+
+    again = spark.createDataFrame([row("2", 5)], LANDING)
+    for _ in range(2):
+        monkeypatch.setattr(refresh, "replace_hours", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_batch(again, 1, db, root)
+        assert spark.table(f"{db}.posts_latest").count() == 0
+    monkeypatch.setattr(refresh, "replace_hours", replace)
+    refresh_batch(again, 1, db, root)
+    assert sorted((r.tweet_id, r.like_count) for r in spark.table(f"{db}.posts_latest").collect()) == [("1", 1), ("2", 5)]
+    assert spark.table(f"{db}.tweet_engagement_hour_processed").agg(F.sum("like_count")).first()[0] == 6
+
+
+def test_places_of_keys_over_merged_batches(spark, scratch, monkeypatch):
+    from pulseline.streaming import places
+
+    monkeypatch.setattr(places, "GROUP", 2)
+    index, told = fresh(scratch, "places"), collections.defaultdict(set)
+    assert places.hours_of(spark.createDataFrame([("1",)], "id string"), index, "id") == []
+    for batch in range(11):
+        rows = [(str(batch * k % 7), 2025, 6, 2, batch) for k in (1, 3)]
+        places.add_places(spark.createDataFrame(rows, "id string, year int, month int, day int, hour int"), index, "id", batch)
+        for r in rows:
+            told[r[0]].add(r[4])
+    # Eight batches in one folder, two in another, and the last one.
+    assert sorted(level for level, _ in places.complete(spark, index, places.LEVELS + 1)) == [0, 1, 3]
+    assert places.holds(spark, index, 10) and places.holds(spark, index, 0) and not places.holds(spark, index, 11)
+    for key in [*told, "none"]:
+        got = places.hours_of(spark.createDataFrame([(key,)], "id string"), index, "id")
+        assert {r.hour for r in got} == told.get(key, set())
+
+
 def test_saved_responses_as_json(spark, data_root, scratch):
     from pulseline.operators.posts import flatten_posts
     from pulseline.sources import read_search_responses
