@@ -393,11 +393,15 @@ def hourly_engagement_forecast_backtest(spark: SparkSession, tables_dir: str, te
 
 
 def job_alert_text_classifier(spark: SparkSession, tables_dir: str, model_dir=None) -> DataFrame:
-    """Train on landed labels, save the model, score every parsed wire record."""
+    """Train on landed labels, save the model, score every parsed wire record.
+    Without labels there is no model, and no record gets a score."""
     from pulseline.operators import learning
     from pulseline.session import fresh_dir
 
-    model = learning.train_job_alert_classifier(learning.job_alert_training_rows(_archive(spark, tables_dir)))
+    training = learning.job_alert_training_rows(_archive(spark, tables_dir))
+    if training.isEmpty():
+        return spark.createDataFrame([], learning.SCORES)
+    model = learning.train_job_alert_classifier(training)
     path = model_dir or fresh_dir(spark, "job-alert-model")
     model.write().save(path)
     from pyspark.ml import PipelineModel

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pulseline.functions import parse_instant
 
 LABELS_FROM = "2025-06-06T00:00:00Z"
+TOPICS = "topic int, posts long, job_alert_share double, likes long, avg_likes double, top_terms array<string>"
+SCORES = "line_id long, position int, tweet_id string, score double, is_job_alert boolean"
 
 
 def _text_features(n=5, features=1 << 16):
@@ -54,8 +56,10 @@ def score_job_alerts(model: PipelineModel, records: DataFrame) -> DataFrame:
 
 def topic_clusters(posts: DataFrame, k=8, seed=7, top_terms=8) -> DataFrame:
     """K-means topics over TF-IDF of post words; per topic its size, job-alert
-    share, likes and most frequent terms."""
+    share, likes and most frequent terms. Without texts there are no topics."""
     text = posts.where(F.col("tweet_text").isNotNull())
+    if text.isEmpty():
+        return posts.sparkSession.createDataFrame([], TOPICS)
     stages = [
         RegexTokenizer(inputCol="tweet_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_#@]+", toLowercase=True),
         StopWordsRemover(inputCol="_tokens", outputCol="_words"),

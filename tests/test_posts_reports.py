@@ -376,6 +376,21 @@ def test_post_clusters_leave_no_similar_pair_apart(spark):
     assert not any(alike(a, b) for a in lone for b in lone | set(got.values()) if a != b)
 
 
+def test_jobs_that_learn_take_empty_tables(spark, tables, scratch):
+    import tempfile
+
+    from pulseline.sources import read_table
+    from pulseline.streaming.jobs import run_streaming_hourly_engagement_late_cutoff
+
+    empty = tempfile.mkdtemp(dir=scratch)
+    for name in ("landing_archive", "landing_capture", "wire_lines"):
+        read_table(spark, tables, name).limit(0).write.parquet(f"{empty}/{name}.parquet")
+    for job in (jobs.topic_clusters, jobs.job_alert_text_classifier, jobs.near_duplicate_post_clusters,
+                jobs.hourly_engagement_forecast, run_streaming_hourly_engagement_late_cutoff):
+        found = job(spark, empty)
+        assert found.count() == 0 and found.columns, job
+
+
 def test_forecast_learns_a_daily_cycle(spark):
     from pulseline.operators.forecast import hourly_engagement_forecast
 
