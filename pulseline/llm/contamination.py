@@ -1,14 +1,15 @@
 """Finds passages of benchmark items in documents, also with small edits.
 
 An item may differ from its copy by a share of its characters (the error
-budget). Cut into one piece more than it has errors, at least one piece stands
-unchanged in every such copy. All pieces are searched for at once; where one is
+budget). Of one piece more than it has errors, at least one stands unchanged in
+every such copy. All pieces are searched for at once; where one is
 found, Myers' bit-parallel edit distance decides on the item as a whole. Both
 sides are compared as lower-case words with single spaces."""
 
 import re
 from collections.abc import Iterator
 from functools import reduce
+from os.path import commonprefix
 
 import ahocorasick
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pulseline.sources import read_table
 ERROR_SHARE = 0.05
 MIN_WORDS = 5
 BLOCK_CHARS = 8_000_000
+COMMON, SHORTEST = 16, 12
 
 GAPS = re.compile(r"[\W_]+")
 
@@ -81,12 +83,32 @@ class Item:
         return low + end - length, low + end, distance
 
 
+def shared_openings(texts: list[str]) -> list[int]:
+    """For each text, the length of its longest opening that more than ``COMMON``
+    others have too. In sorted order, texts with one opening are neighbours."""
+    order, found = sorted(range(len(texts)), key=texts.__getitem__), [0] * len(texts)
+    for i, far in enumerate(order[COMMON:]):
+        same = len(commonprefix([texts[order[i]], texts[far]]))
+        for k in order[i : i + COMMON + 1] if same else ():
+            found[k] = max(found[k], same)
+    return found
+
+
 def searcher(items: list[tuple], error_share: float):
-    """An automaton over the pieces of all items, and the items themselves."""
+    """An automaton over the pieces of all items, and the items themselves.
+
+    Pieces leave out openings and endings that many items share, as far as the rest
+    is long enough for pieces of ``SHORTEST`` characters. Otherwise a text with a
+    common question opening would be compared with every such item."""
     automaton, ready, places = ahocorasick.Automaton(), [], {}
-    for item_id, text in items:
+    openings = shared_openings([text for _, text in items])
+    endings = shared_openings([text[::-1] for _, text in items])
+    for (item_id, text), opening, ending in zip(items, openings, endings):
         budget = int(len(text) * error_share)
-        cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
+        least = min(len(text), (budget + 1) * SHORTEST)
+        first = max(0, min(opening, len(text) - least))
+        last = max(first + least, len(text) - ending)
+        cuts = [first + (last - first) * k // (budget + 1) for k in range(budget + 2)]
         for start, end in zip(cuts, cuts[1:]):
             places.setdefault(text[start:end], []).append((len(ready), end))
         ready.append((item_id, Item(text, budget)))

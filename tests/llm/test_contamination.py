@@ -40,6 +40,23 @@ def test_finds_exactly_what_lies_within_the_budget():
             assert len(found) == 1 and found[0][3] == least
 
 
+def test_a_common_opening_costs_no_comparisons(monkeypatch):
+    """Made-up questions that begin and end alike; edited copies are still found."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(rng.randint(3, 9)))
+    question = lambda: " ".join(["which of the following statements is true about", *[word() for _ in range(16)], "choose one answer"])
+    items = [(i, question()) for i in range(500)]
+    automaton, ready = c.searcher(items, 0.05)
+    compared, find = [], c.Item.find
+    monkeypatch.setattr(c.Item, "find", lambda *a: compared.append(1) or find(*a))
+    assert c.leaks("which of the following statements is true about cats choose one answer", automaton, ready) == []
+    assert not compared
+    for item_id, text in items[::10]:
+        copy = edited(rng, text, rng.randint(0, 9))
+        found = c.leaks("so " + copy + " then", automaton, ready)
+        assert [f[0] for f in found] == [item_id] * (distance_within(text, copy) <= int(len(text) * 0.05))
+
+
 def test_table(spark):
     # Made-up rows: an edited copy, the item twice in a text, short items, nulls.
     docs = [(1, f"Intro. {ITEM.upper()} Outro."), (2, ITEM.replace("quick", "quack") + " And again: " + ITEM), (3, None), (4, ""), (5, "the quick brown fox"), (1, ITEM)]
