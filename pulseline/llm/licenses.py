@@ -1,8 +1,9 @@
 """Licence mentions in whole texts, by ordered signature rules.
 
 A text becomes lower-case words with single spaces. A rule is a pattern over
-such words with a priority: a licence's bare name, its name with a version, or a
-grant such as "licensed under ...". A rule runs only where its keyword stands in
+such words with a priority: a licence's bare name, its name with a version, a
+grant such as "licensed under ...", or a sentence of the licence itself, which
+finds a full text that never names its licence. A rule runs only where its keyword stands in
 the text. Where detections overlap, one that lies inside another of the same or a
 higher priority gives way. All of it is one projection: nothing is shuffled."""
 
@@ -59,6 +60,21 @@ LICENSES = [
     ("wtfpl", "wtfpl", "wtfpl"),
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
 ]
+# label, keyword, sentences of the licence's own text or of its usual file header
+TEXTS = [
+    ("apache", "perpetual", "grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|except as stated in this section patent) licen[cs]e"),
+    ("boost", "organization", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("gpl", "redistribute", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
+    ("isc", "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "redistribute", "this (?:library|program) is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public licen[cs]e"),
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public licen[cs]e"),
+    ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+]
 # priority, pattern around a name
 FORMS = [
     (1, "{}"),
@@ -72,10 +88,11 @@ LEVELS = 3
 
 
 def rules() -> Column:
-    """Every licence in every form, as an array of structs."""
+    """Every licence's name in every form, and its text, as an array of structs."""
+    named = [(label, word, level, form.format(f"(?:{names})")) for (label, word, names), (level, form) in product(LICENSES, FORMS)]
     return F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(f" {word}").alias("keyword"), F.lit(level).alias("level"), F.lit(f" (?:{form.format(f'(?:{names})')})(?= )").alias("pattern"))
-        for (label, word, names), (level, form) in product(LICENSES, FORMS)
+        F.struct(F.lit(label).alias("label"), F.lit(f" {word}").alias("keyword"), F.lit(level).alias("level"), F.lit(f" (?:{pattern})(?= )").alias("pattern"))
+        for label, word, level, pattern in [*named, *[(label, word, LEVELS, text) for label, word, text in TEXTS]]
     ])
 
 
@@ -126,7 +143,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     parts = F.split(w, f"(?= (?:{'|'.join(PHRASES)}) )")
     base = F.array_compact(F.array(*[F.when(F.contains(w, F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]))
     none = F.array().cast("array<struct<first:bigint,end:bigint,level:int,label:string>>")
-    hinted = w.rlike(" (?:licen[cs]e|unlicense|spdx |cc0? |l?gpl|affero |wtfpl |public domain |rights reserved |commons |apache )")
+    hinted = w.rlike(" (?:licen[cs]e|unlicense|spdx |cc0? |l?gpl|affero |wtfpl |public domain |rights reserved |commons |apache |hereby |redistribution |unencumbered |misrepresented )")
     used = F.filter(rules(), lambda r: F.contains(w, r["keyword"]))
     found = F.when(hinted, F.flatten(F.transform(used, lambda r: detections(w, r)))).otherwise(none)
     out = texts.select("doc_id", "words", parts.alias("parts"), base.alias("base"), found.alias("found"))

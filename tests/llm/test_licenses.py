@@ -53,3 +53,17 @@ def test_rules_and_odd_rows(spark):
     for r in known:
         assert r.labels == TEXTS[r.doc_id][1], (r.labels, TEXTS[r.doc_id])
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_finds_licence_texts_that_do_not_name_themselves(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "apache": "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "zlib": "1. The origin of this software must not be misrepresented; you must not claim",
+        "": "Permission was granted to any person with a copy of the key; redistribution of seats follows.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {i: (label, 1.0 if label else 0.0) for i, label in enumerate(texts)}
