@@ -430,3 +430,14 @@ def test_backtest_sees_no_later_post(spark, data_root):
     assert forecast.hourly_engagement_forecast_backtest(posts.limit(0)).count() == 0
     assert forecast.hourly_engagement_forecast(posts.limit(0)).count() == 0
     posts.unpersist()
+
+
+def test_post_clusters_shuffle_arrays_of_unknown_length(spark):
+    from pulseline.operators.similarity import similar
+
+    # To the planner both tables look small enough to be sent to every executor.
+    texts = spark.range(4).selectExpr("cast(id AS string) AS text_id", "array(id div 2, 7L) AS grams")
+    pairs = spark.range(1, 4).selectExpr("struct(cast(id AS string) AS text_id) AS text", "struct(cast(id div 9 AS string) AS text_id) AS leader")
+    found = similar(pairs, texts, 0.8)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.text.text_id for r in found.collect()] == ["1"]
