@@ -70,7 +70,8 @@ def add_places(rows: DataFrame, index: str, key: str, batch_id: int) -> None:
 
     def write(df: DataFrame, level: int) -> None:
         parted = df.select(key, *HOUR_KEY).distinct().withColumn("part", key_bucket(key, parts_at(level)))
-        parted = parted.repartition("part") if level else parted.coalesce(1)
+        if level:
+            parted = parted.hint("rebalance", "part")
         parted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{folder(index, batch_id, level)}/{ROWS}")
 
     write(rows, 0)

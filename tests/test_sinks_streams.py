@@ -460,3 +460,16 @@ def test_text_line_stream(spark, scratch):
     q = records.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
     q.awaitTermination()
     assert sorted(r.record for r in spark.table(name).collect()) == [f'{{"tweet_id": "{i}"}}' for i in "1234"]
+
+
+def test_keys_of_a_large_batch_are_written_by_several_tasks(spark, scratch):
+    from pulseline.streaming import places
+
+    index, setting = fresh(scratch, "places"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so that few rows are spread out like many
+    try:
+        places.add_places(spark.range(1000).selectExpr("id", "2025 AS year", "6 AS month", "2 AS day", "10 AS hour"), index, "id", 0)
+    finally:
+        spark.conf.set(setting, "true")
+    written = spark.read.parquet(f"{places.folder(index, 0, 0)}/{places.ROWS}")
+    assert written.count() == 1000 and len(written.inputFiles()) > 1
