@@ -207,18 +207,23 @@ def _refresh(batch: DataFrame, batch_id: int, database: str, root: str) -> None:
 
 def with_dynamic_overwrite(spark: SparkSession, action) -> None:
     """Run ``action`` with dynamic partition overwrite, restoring the
-    session's own setting after. Inside ``foreachBatch`` pass the batch's own
-    session (``batch.sparkSession``): writes there do not see the outer one."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    session's own settings after. Inside ``foreachBatch`` pass the batch's own
+    session (``batch.sparkSession``): writes there do not see the outer one.
+
+    Adaptive execution is on as well. A stream turns it off for its own plan, but
+    here it keeps tasks and files at an even size, whatever the batch holds."""
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", "spark.sql.adaptive.enabled": "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         action()
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def landing_stream(spark: SparkSession, archive_source: str, capture_source: str, max_files_per_trigger=None) -> DataFrame:

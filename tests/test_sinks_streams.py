@@ -473,3 +473,15 @@ def test_keys_of_a_large_batch_are_written_by_several_tasks(spark, scratch):
         spark.conf.set(setting, "true")
     written = spark.read.parquet(f"{places.folder(index, 0, 0)}/{places.ROWS}")
     assert written.count() == 1000 and len(written.inputFiles()) > 1
+
+
+def test_writes_of_a_batch_are_adaptive(spark):
+    from pulseline.streaming.refresh import with_dynamic_overwrite
+
+    setting, seen = "spark.sql.adaptive.enabled", []
+    spark.conf.set(setting, "false")  # as a stream does
+    try:
+        with_dynamic_overwrite(spark, lambda: seen.append(spark.conf.get(setting)))
+        assert seen == ["true"] and spark.conf.get(setting) == "false"
+    finally:
+        spark.conf.set(setting, "true")
