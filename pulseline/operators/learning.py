@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pulseline.functions import parse_instant
 
 LABELS_FROM = "2025-06-06T00:00:00Z"
+# Characters of text whose features one task holds.
+TEXT_IN_A_TASK = 16_000_000
 TOPICS = "topic int, posts long, job_alert_share double, likes long, avg_likes double, top_terms array<string>"
 SCORES = "line_id long, position int, tweet_id string, score double, is_job_alert boolean"
 
@@ -31,6 +33,14 @@ def _chars(df: DataFrame) -> DataFrame:
     return df.withColumn("_chars", F.split(F.lower(F.coalesce(F.col("tweet_text"), F.lit(""))), ""))
 
 
+def in_even_parts(texts: DataFrame) -> DataFrame:
+    """``texts`` dealt out to tasks by their length. Features take many times the
+    space of a text and are kept in memory while a model is fitted, so a large file
+    that holds many short texts is too much for one task."""
+    length = texts.agg(F.sum(F.length("tweet_text").cast("long"))).first()[0] or 0
+    return texts.repartition(-(-length // TEXT_IN_A_TASK)) if length > TEXT_IN_A_TASK else texts
+
+
 def job_alert_training_rows(landing: DataFrame, labels_from=LABELS_FROM) -> DataFrame:
     """Landed rows whose labels follow the current rules (posted on or after
     ``labels_from``), labelled 1.0 for a job alert."""
@@ -43,7 +53,7 @@ def job_alert_training_rows(landing: DataFrame, labels_from=LABELS_FROM) -> Data
 
 def train_job_alert_classifier(training: DataFrame) -> PipelineModel:
     lr = LogisticRegression(maxIter=30, regParam=1e-4, elasticNetParam=0.0)
-    return Pipeline(stages=[*_text_features(), lr]).fit(_chars(training))
+    return Pipeline(stages=[*_text_features(), lr]).fit(_chars(in_even_parts(training)))
 
 
 def score_job_alerts(model: PipelineModel, records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pulseline import jobs
 from pulseline.functions.normalize import normalize_one
 from pulseline.sources.wire import split_concatenated_json
 from tests import brute
+from tests.compare import rows_of
 
 SCALE = "odd"
 
@@ -441,3 +442,13 @@ def test_post_clusters_shuffle_arrays_of_unknown_length(spark):
     found = similar(pairs, texts, 0.8)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert [r.text.text_id for r in found.collect()] == ["1"]
+
+
+def test_many_short_texts_are_dealt_out_by_length(spark, monkeypatch):
+    from pulseline.operators import learning
+
+    monkeypatch.setattr(learning, "TEXT_IN_A_TASK", 100)
+    texts = spark.range(50).selectExpr("concat('post number ', id) AS tweet_text").coalesce(1)
+    dealt = learning.in_even_parts(texts)
+    assert dealt.rdd.getNumPartitions() == 7 and rows_of(dealt.collect()) == rows_of(texts.collect())
+    assert learning.in_even_parts(texts.limit(5)).rdd.getNumPartitions() == 1
