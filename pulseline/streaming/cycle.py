@@ -32,7 +32,7 @@ def load_landed_rows(spark: SparkSession, archive: str, mark: str, database: str
         hours = new.select(*HOUR_KEY).distinct().collect()
         rows = read_archive(spark, archive).where(in_hours(hours))
         wh.run_together(
-            (lambda n=name, b=build: replace_hours(spark, f"`{database}`.`{n}`", wh.by_hour(b(rows)), hours))
+            (lambda n=name, b=build: replace_hours(spark, f"`{database}`.`{n}`", b(rows), hours))
             for name, build in DIMENSION_BUILDERS.items()
         )
 

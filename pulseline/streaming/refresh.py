@@ -100,7 +100,7 @@ def replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> No
     from ``rows`` are dropped, the NULL hour included."""
     target = spark.table(table).schema
     ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-    ordered.write.insertInto(table, overwrite=True)
+    wh.by_hour(ordered).write.insertInto(table, overwrite=True)
     present = {tuple(r) for r in rows.select(*HOUR_KEY).distinct().collect()}
     for h in hours:
         key = tuple(h[c] for c in HOUR_KEY)
@@ -150,8 +150,15 @@ def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key:
     it runs again, so no row is lost."""
     spark = batch.sparkSession
     cols = spark.table(table).columns
-    best = combine(batch.select(*cols))
-    ids = best.select(key)
+    best = combine(batch.select(*cols)).persist()
+    try:
+        _upsert(best, batch_id, table, index, key, combine, derive)
+    finally:
+        best.unpersist()
+
+
+def _upsert(best: DataFrame, batch_id: int, table: str, index: str, key: str, combine, derive) -> None:
+    spark, cols, ids = best.sparkSession, best.columns, best.select(key)
     hours = hours_in(best) | {tuple(h): h for h in hours_of(ids, index, key)}
     if not hours:
         return

@@ -1,10 +1,11 @@
-"""Comparing a Spark result with a DuckDB result as multisets of rows."""
+"""Comparing results as multisets of rows, and counting how often rows are computed."""
 
 import datetime as dt
 import decimal
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["search_pages", "wire_lines", "landing_archive", "landing_capture"]
 
@@ -58,3 +59,14 @@ def assert_same(spark_df, tables_dir: str, sql: str):
         missing = [r for r in exp if r not in set(got)][:3]
         extra = [r for r in got if r not in set(exp)][:3]
         raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; missing {missing}; extra {extra}")
+
+
+def counting(spark, kind="string"):
+    """A column function that returns its argument, and how often it has run."""
+    runs = spark.sparkContext.accumulator(0)
+
+    def same_value(value):
+        runs.add(1)
+        return value
+
+    return F.udf(same_value, kind).asNondeterministic(), runs

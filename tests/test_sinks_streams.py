@@ -18,7 +18,7 @@ from pulseline.sources import read_table
 from pulseline.streaming import jobs as streams
 from pulseline.streaming.cycle import RefreshStepFailed, scheduled_refresh_cycle
 from pulseline.streaming.refresh import create_refresh_tables, incremental_fact_refresh, landing_stream, refresh_batch
-from tests.compare import rows_of
+from tests.compare import counting, rows_of
 
 SCALE = "sf0.001"
 
@@ -485,3 +485,17 @@ def test_writes_of_a_batch_are_adaptive(spark):
         assert seen == ["true"] and spark.conf.get(setting) == "false"
     finally:
         spark.conf.set(setting, "true")
+
+
+def test_upsert_reads_its_batch_once(spark, scratch):
+    from pulseline.schemas import LANDING
+    from pulseline.streaming.refresh import apply_to_posts, create_posts_table, with_dynamic_overwrite
+
+    # Made-up posts.
+    rows = [(str(i), "hiring now", "2025-06-02T10:05:00Z", "Cairo", "en", "A", "false", i, 0, i, 0, "Job Alert", "Other", 2025, 6, 2, i % 3) for i in range(30)]
+    read, times = counting(spark)
+    batch = spark.createDataFrame(rows, LANDING).withColumn("tweet_text", read("tweet_text"))
+    table = f"posts_{uuid.uuid4().hex[:8]}"
+    create_posts_table(spark, table)
+    with_dynamic_overwrite(spark, lambda: apply_to_posts(batch, 0, table, fresh(scratch, "hours")))
+    assert spark.table(table).count() == 30 and times.value == 30
