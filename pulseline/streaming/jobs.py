@@ -194,7 +194,7 @@ def streaming_hourly_engagement_late_cutoff(spark: SparkSession, source: str, ro
     columns = "hour_start timestamp, records long, likes long, late_dropped long"
     if not path_exists(spark, table):  # no record has arrived yet
         return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(table)
+    return spark.read.schema(columns).parquet(table).select("hour_start", "records", "likes", "late_dropped")
 
 
 def streaming_latest_post_state(spark: SparkSession, source: str, root: str, table: str, available_now=True, max_files_per_trigger=None) -> DataFrame:
