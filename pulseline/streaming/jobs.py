@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 from pulseline.functions import hour_index, metrics_by_name, parse_instant
 from pulseline.functions.timeparts import MICROS_PER_HOUR
 from pulseline.operators.landing import greatest_per_key, landing_from_wire
-from pulseline.operators.wire_reports import first_deliveries
+from pulseline.operators.wire_reports import ARRIVAL, first_deliveries
 from pulseline.plans import warehouse as wh
 from pulseline.schemas import COUNTERS, LANDING, LANDING_COLUMNS, WIRE_LINE
 from pulseline.session import fresh_database, fresh_dir, work_root
 from pulseline.sources.tables import stream_path, stream_text_lines
-from pulseline.sources.wire import parse_json_records, split_concatenated_json
+from pulseline.sources.wire import cut_lines, parse_json_records, records_of, split_concatenated_json
 from pulseline.streaming.sinks import BATCH_COLUMN, drain, path_exists, upsert_by_key, write_batch
 
 
@@ -82,15 +82,17 @@ def ingest_lines(lines: DataFrame, root: str, landing_table: str, available_now=
     archive, rejects_path = f"{root}/archive", f"{root}/rejects"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed, leftovers, bad = _parse_lines(batch)
+        # Cutting lines takes most of the time, and landing rows and rejects both need it.
+        cut = cut_lines(batch, keep=ARRIVAL).persist()
+        records, leftovers = records_of(cut, ARRIVAL)
+        parsed, bad = parse_json_records(records, keep=(*ARRIVAL, "position"))
         rows = landing_from_wire(parsed)
         write_batch(wh.by_hour(rows), archive, batch_id, partition_by=("year", "month", "day", "hour"))
         rejects = leftovers.select(
             "line_id", F.lit(None).cast("int").alias("position"), F.lit("leftover_text").alias("reason"), F.col("leftover").alias("text")
         ).unionByName(bad.select("line_id", "position", "reason", F.col("record").alias("text")))
         write_batch(rejects, rejects_path, batch_id)
-        batch.unpersist()
+        cut.unpersist()
 
     spark = lines.sparkSession
     q = _start(lines.writeStream.foreachBatch(each_batch), f"{root}/checkpoint", available_now, "2 seconds").start()

@@ -499,3 +499,11 @@ def test_upsert_reads_its_batch_once(spark, scratch):
     create_posts_table(spark, table)
     with_dynamic_overwrite(spark, lambda: apply_to_posts(batch, 0, table, fresh(scratch, "hours")))
     assert spark.table(table).count() == 30 and times.value == 30
+
+
+def test_ingest_cuts_each_line_once(spark, tables, scratch, monkeypatch):
+    cut = streams.cut_lines
+    read, times = counting(spark)
+    monkeypatch.setattr(streams, "cut_lines", lambda *a, **k: cut(*a, **k).withColumn("leftover", read("leftover")))
+    streams.ingest_wire_stream(spark, f"{tables}/wire_lines.parquet*", fresh(scratch, "once"), f"once_{uuid.uuid4().hex[:8]}")
+    assert times.value == read_table(spark, tables, "wire_lines").count()
