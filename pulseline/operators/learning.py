@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseline.functions import parse_instant
+from pulseline.session import ensure_checkpoint_dir
 
 LABELS_FROM = "2025-06-06T00:00:00Z"
 # Characters of text whose features one task holds.
@@ -67,13 +68,18 @@ def score_job_alerts(model: PipelineModel, records: DataFrame) -> DataFrame:
 def topic_clusters(posts: DataFrame, k=8, seed=7, top_terms=8) -> DataFrame:
     """K-means topics over TF-IDF of post words; per topic its size, job-alert
     share, likes and most frequent terms. Without texts there are no topics."""
-    text = posts.where(F.col("tweet_text").isNotNull())
-    if text.isEmpty():
-        return posts.sparkSession.createDataFrame([], TOPICS)
-    stages = [
+    ensure_checkpoint_dir(posts.sparkSession)
+    text = posts.where(F.col("tweet_text").isNotNull()).select("tweet_text", "tweet_type", "like_count")
+    words = [
         RegexTokenizer(inputCol="tweet_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_#@]+", toLowercase=True),
         StopWordsRemover(inputCol="_tokens", outputCol="_words"),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
+    ]
+    # Both models and both reports read the words, which take longest to find.
+    text = Pipeline(stages=words).fit(text).transform(text).drop("tweet_text", "_tokens").checkpoint()
+    if text.isEmpty():
+        return posts.sparkSession.createDataFrame([], TOPICS)
+    stages = [
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
         Normalizer(inputCol="_tfidf", outputCol="features"),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic", maxIter=30),

@@ -13,7 +13,7 @@ from pulseline import jobs
 from pulseline.functions.normalize import normalize_one
 from pulseline.sources.wire import split_concatenated_json
 from tests import brute
-from tests.compare import rows_of
+from tests.compare import counting, rows_of
 
 SCALE = "odd"
 
@@ -452,3 +452,13 @@ def test_many_short_texts_are_dealt_out_by_length(spark, monkeypatch):
     dealt = learning.in_even_parts(texts)
     assert dealt.rdd.getNumPartitions() == 7 and rows_of(dealt.collect()) == rows_of(texts.collect())
     assert learning.in_even_parts(texts.limit(5)).rdd.getNumPartitions() == 1
+
+
+def test_topics_read_each_post_once(spark):
+    from pulseline.operators.learning import topic_clusters
+
+    # Made-up posts.
+    posts = spark.range(40).selectExpr("concat('hiring ', if(id % 2 = 0, 'data engineer', 'night nurse')) AS tweet_text", "'Job Alert' AS tweet_type", "1 AS like_count")
+    read, times = counting(spark)
+    topics = topic_clusters(posts.withColumn("tweet_text", read("tweet_text")), k=2).collect()
+    assert sum(r.posts for r in topics) == 40 and times.value == 40
