streaming_latest_post_state: cut each wire line once

Symptom: Reading wire lines took most of the CPU time of streaming_latest_post_state.
Evidence: The plan had a filter for lines without records below the step that cuts them. Spark derives it from the explode, and it ran the cutting expression several more times for every line.
Fix: An outer explode gives the optimizer nothing to derive, and a check on its result drops the lines without records. All jobs that split wire lines gain from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1177 -> 780 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.29 GB, longest task 65 -> 35 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5038 -> 2717 s, shuffle 13.21 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 19.85 GB, longest task 151 -> 62 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1132 -> 821 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.31 GB, longest task 67 -> 34 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -119,7 +119,8 @@ def split_concatenated_json(lines: DataFrame, value_col="value", keep=("line_id"
 def records_of(cut: DataFrame, keep=("line_id",)):
     """``(records, rejects)`` as in ``split_concatenated_json``, of lines that
     ``cut_lines`` has cut."""
-    out = cut.select(*keep, F.posexplode("records").alias("position", "record"))
+    # Before an inner explode, the optimizer looks for lines without records, which cuts every line again.
+    out = cut.select(*keep, F.posexplode_outer("records").alias("position", "record")).where(F.col("record").isNotNull())
     return out, cut.select(*keep, "leftover").where(has_leftover())
 
 

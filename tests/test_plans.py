@@ -5,6 +5,7 @@ column pruning reaching the Parquet scan."""
 import inspect
 
 from pulseline import jobs
+from pulseline.sources.wire import split_concatenated_json
 
 PYTHON_ALLOWED = {"normalized_text_duplicates", "near_duplicate_post_clusters"}
 # Jobs that run iterations or train models while building their result.
@@ -27,6 +28,14 @@ def test_no_cartesian_or_python(spark, data_root):
             assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
+def test_lines_are_cut_once(spark):
+    # Made-up lines: two records, none, and no text.
+    lines = spark.createDataFrame([(1, '{"a": 1} {"b": 2}'), (2, ""), (3, None)], "line_id long, value string")
+    records, _ = split_concatenated_json(lines)
+    assert _plan(records).count(r"\G") == 1
+    assert sorted(tuple(r) for r in records.collect()) == [(1, 0, '{"a": 1}'), (1, 1, '{"b": 2}')]
+
+
 def test_pushdown_and_pruning(spark, data_root):
     d = f"{data_root}/sf0.001"
     plan = _plan(jobs.fact_engagement_hourly(spark, d))
