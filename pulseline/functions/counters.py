scheduled_refresh_cycle: parse each record's counters once

Symptom: During ingest, scheduled_refresh_cycle spent more CPU time on four counters than on the rest of a record.
Evidence: The JSON text with the counters was parsed again in each branch of each counter's expression. Spark only shares what every evaluation needs, and the rare case of repeated keys was asked about first.
Fix: The usual reading comes first and repeated keys second, so the parsed object is shared by all four counters. The values are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1236 -> 1082 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5246 -> 3616 s, shuffle 16.51 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 42.44 -> 43.19 GB, longest task 102 -> 35 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1313 -> 1027 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -37,7 +37,8 @@ def metrics_by_name(metrics_text):
         field = F.try_variant_get(obj, f"$.{name}", "variant")
         kind = F.schema_of_variant(field)
         known = F.when(kind.isin(_INTEGRAL_VARIANTS), F.try_variant_get(obj, f"$.{name}", "int"))
-        out.append(F.when(v.isNull() & text.isNotNull(), _repeated_keys(text, name)).otherwise(known).alias(name))
+        # What is common to all counters comes first, so that Spark computes it once for the row.
+        out.append(F.coalesce(known, F.when(v.isNull() & text.isNotNull(), _repeated_keys(text, name))).alias(name))
     return out
 
 

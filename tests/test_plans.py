@@ -5,6 +5,7 @@ column pruning reaching the Parquet scan."""
 import inspect
 
 from pulseline import jobs
+from pulseline.functions import metrics_by_name
 from pulseline.sources.wire import split_concatenated_json
 
 PYTHON_ALLOWED = {"normalized_text_duplicates", "near_duplicate_post_clusters"}
@@ -36,6 +37,16 @@ def test_lines_are_cut_once(spark):
     assert sorted(tuple(r) for r in records.collect()) == [(1, 0, '{"a": 1}'), (1, 1, '{"b": 2}')]
 
 
+def test_counters_share_one_parse(spark):
+    counters = spark.createDataFrame([("{}",)], "m string").select(*metrics_by_name("m"))
+    shared = spark._jvm.org.apache.spark.sql.catalyst.expressions.EquivalentExpressions(False)
+    columns = counters._jdf.queryExecution().optimizedPlan().expressions()
+    for i in range(columns.size()):
+        shared.addExprTree(columns.apply(i), getattr(shared, "addExprTree$default$2")())
+    once = shared.getCommonSubexpressions()
+    assert any("parseJson" in once.apply(i).toString().split("(")[1] for i in range(once.size()))
+
+
 def test_pushdown_and_pruning(spark, data_root):
     d = f"{data_root}/sf0.001"
     plan = _plan(jobs.fact_engagement_hourly(spark, d))
