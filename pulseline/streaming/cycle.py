scheduled_refresh_cycle: load dimensions without reading the archive twice

Symptom: In scheduled_refresh_cycle, loading the four dimensions read every archived row eight times.
Evidence: After each dimension was written, its rows were read again to find hours that had become empty. Archived rows never leave their hours, so there was none to find.
Fix: The load names no hours that could be empty, and replacing hours then skips that second reading.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1236 -> 1082 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 5246 -> 3616 s, shuffle 16.51 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 42.44 -> 43.19 GB, longest task 102 -> 35 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1313 -> 1027 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.85 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -31,8 +31,9 @@ def load_landed_rows(spark: SparkSession, archive: str, mark: str, database: str
     def load(new: DataFrame) -> None:
         hours = new.select(*HOUR_KEY).distinct().collect()
         rows = read_archive(spark, archive).where(in_hours(hours))
+        # Archived rows stay in their hours, so none of these hours can have become empty.
         wh.run_together(
-            (lambda n=name, b=build: replace_hours(spark, f"`{database}`.`{n}`", b(rows), hours))
+            (lambda n=name, b=build: replace_hours(spark, f"`{database}`.`{n}`", b(rows), []))
             for name, build in DIMENSION_BUILDERS.items()
         )
 

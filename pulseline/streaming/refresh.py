@@ -96,11 +96,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours) -> None:
-    """Dynamic overwrite of the hours present in ``rows``; touched hours absent
-    from ``rows`` are dropped, the NULL hour included."""
+    """Dynamic overwrite of the hours present in ``rows``. Of ``hours``, those that
+    rows may have left, the ones absent from ``rows`` are dropped, the NULL hour included."""
     target = spark.table(table).schema
     ordered = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
     wh.by_hour(ordered).write.insertInto(table, overwrite=True)
+    if not hours:
+        return
     present = {tuple(r) for r in rows.select(*HOUR_KEY).distinct().collect()}
     for h in hours:
         key = tuple(h[c] for c in HOUR_KEY)

@@ -507,3 +507,25 @@ def test_ingest_cuts_each_line_once(spark, tables, scratch, monkeypatch):
     monkeypatch.setattr(streams, "cut_lines", lambda *a, **k: cut(*a, **k).withColumn("leftover", read("leftover")))
     streams.ingest_wire_stream(spark, f"{tables}/wire_lines.parquet*", fresh(scratch, "once"), f"once_{uuid.uuid4().hex[:8]}")
     assert times.value == read_table(spark, tables, "wire_lines").count()
+
+
+def test_dimension_load_reads_archived_rows_once_per_dimension(spark, scratch, monkeypatch):
+    from pulseline.plans import warehouse as wh
+    from pulseline.schemas import DIMENSIONS, HOUR_KEY, LANDING
+    from pulseline.streaming import cycle
+    from pulseline.streaming.sinks import write_batch
+
+    # Made-up posts of two hours, some without a time or an id, one landed twice.
+    row = lambda post, *hour: (post, "hiring now", None, "Cairo", "en", "A", "false", 1, 0, 1, 0, "Job Alert", "Other", *hour)
+    rows = [row("1", 2025, 6, 2, 10), row("1", 2025, 6, 2, 10), row("2", 2025, 6, 2, 11), row(None, 2025, 6, 2, 11), row("3", None, None, None, None)]
+    root, db = fresh(scratch, "load"), f"load_{uuid.uuid4().hex[:8]}"
+    write_batch(spark.createDataFrame(rows, LANDING), f"{root}/archive", 0, HOUR_KEY)
+    wh.create_database(spark, db, f"{root}/tables")
+    wh.create_dimension_tables(spark, db)
+    archive, (read, times) = cycle.read_archive, counting(spark, "int")
+    monkeypatch.setattr(cycle, "read_archive", lambda *a: archive(*a).withColumn("hour", read("hour")))
+    cycle.load_landed_rows(spark, f"{root}/archive", f"{root}/loaded", db)
+    assert times.value == len(rows) * len(DIMENSIONS)
+    for name in DIMENSIONS:
+        got = spark.table(f"{db}.{name}").select("tweet_id", *HOUR_KEY).collect()
+        assert collections.Counter(map(tuple, got)) == collections.Counter((r[0], *r[-4:]) for r in rows), name
