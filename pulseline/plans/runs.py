@@ -177,14 +177,16 @@ def ingest_saved_responses(spark: SparkSession, path: str, out_dir=None, databas
 
 
 def ingest_pages(pages: DataFrame, out_dir=None, database=None) -> DataFrame:
-    """Land the posts of search pages: archive, landing table and rejects."""
+    """Land the posts of search pages: landing table, archive and rejects. The
+    archive takes its rows from the landing table, so pages are read for them once."""
     spark = pages.sparkSession
     rows, rejects = landing_from_pages(pages)
     root = out_dir or fresh_dir(spark, "ingest")
-    wh.append_partitioned_parquet(rows, f"{root}/archive")
     db = _database(spark, database, "landing")
     table = f"`{db}`.`landing_table`"
     wh.create_landing_table(spark, table)
     wh.overwrite_landing_table(wh.counters_as_text(rows), table)
+    landed = counters_as_int(spark.table(table)).select(*LANDING_COLUMNS)
+    wh.append_partitioned_parquet(landed, f"{root}/archive")
     wh.overwrite_fact_table(rejects, f"`{db}`.`page_rejects`")
-    return counters_as_int(spark.table(table)).select(*LANDING_COLUMNS)
+    return landed

@@ -529,3 +529,22 @@ def test_dimension_load_reads_archived_rows_once_per_dimension(spark, scratch, m
     for name in DIMENSIONS:
         got = spark.table(f"{db}.{name}").select("tweet_id", *HOUR_KEY).collect()
         assert collections.Counter(map(tuple, got)) == collections.Counter((r[0], *r[-4:]) for r in rows), name
+
+
+def test_page_ingest_reads_pages_once_for_table_and_archive(spark, scratch):
+    from pulseline.plans import warehouse as wh
+    from pulseline.schemas import SEARCH_PAGE
+
+    # Made-up pages: posts with and without a listed author, an odd one, and none.
+    post = lambda id, author, likes: (id, "hiring", "2025-06-02T10:05:00Z", "en", author, None, (-1, None, likes, 0))
+    users = ([("a", "A", True)], None)
+    data = [[post("1", "a", 2), post("1", "a", 2), post("2", "b", 1)], [post(None, "a", 3_000_000_000), None], None]
+    pages = spark.createDataFrame([(i, None, "jobs", d, users) for i, d in enumerate(data)], SEARCH_PAGE)
+    read, times = counting(spark, SEARCH_PAGE["data"].dataType)
+    root, db = fresh(scratch, "pages"), f"pages_{uuid.uuid4().hex[:8]}"
+    landed = runs.ingest_pages(pages.withColumn("data", read("data")), root, db)
+    assert times.value == 2 * len(data)  # for posts and for rejects
+    same(wh.read_partitioned_parquet(spark, f"{root}/archive"), landed)
+    got = sorted((r.tweet_id or "", r.retweet_count, r.reply_count, r.like_count) for r in landed.collect())
+    assert got == [("", -1, None, None), ("1", -1, None, 2), ("1", -1, None, 2)]
+    assert [r.tweet_id for r in spark.table(f"{db}.page_rejects").collect()] == ["2"]
