streaming_latest_post_state: look for empty hours only where posts left

Symptom: streaming_latest_post_state read every saved row of a batch once more after its hours were replaced.
Evidence: That reading finds hours that lost all their rows. It also ran when no post of the batch had been seen before, although then no hour can become empty.
Fix: Only the hours in which posts of the batch sat before are looked at, and without such hours the rows are not read again. A batch that was stopped halfway still checks all its hours.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1177 -> 780 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.29 GB, longest task 65 -> 35 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5038 -> 2717 s, shuffle 13.21 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 19.91 -> 19.85 GB, longest task 151 -> 62 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1132 -> 821 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.31 GB, longest task 67 -> 34 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -143,9 +143,9 @@ def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key:
     ``combine(rows)`` picks one row per key and must be idempotent (greatest
     by some order). Only the hours of the batch's rows and the hours those keys
     sat in before (from an index of keys and hours) are read and rewritten; hours
-    left empty are dropped. ``derive(fresh, hours)`` then updates what depends on
-    those hours, before the index learns the new places. The caller sets dynamic
-    partition overwrite on the batch's session.
+    left empty are dropped. ``derive(fresh, left)`` then updates what depends on
+    those hours, of which ``left`` may have become empty, before the index learns
+    the new places. The caller sets dynamic partition overwrite on the batch's session.
 
     The new rows of all these hours are written beside the index before the first
     hour is replaced. A batch that was stopped in between takes them from there when
@@ -161,7 +161,8 @@ def upsert_by_hour(batch: DataFrame, batch_id: int, table: str, index: str, key:
 
 def _upsert(best: DataFrame, batch_id: int, table: str, index: str, key: str, combine, derive) -> None:
     spark, cols, ids = best.sparkSession, best.columns, best.select(key)
-    hours = hours_in(best) | {tuple(h): h for h in hours_of(ids, index, key)}
+    left = {tuple(h): h for h in hours_of(ids, index, key)}
+    hours = hours_in(best) | left
     if not hours:
         return
     ensure_checkpoint_dir(spark)
@@ -177,9 +178,11 @@ def _upsert(best: DataFrame, batch_id: int, table: str, index: str, key: str, co
         others = [h for k, h in hours.items() if k not in whole]
         fresh = combine(spark.table(table).where(in_hours(others)).select(*cols).unionByName(saved).unionByName(best)).checkpoint()
         hours |= whole
-    replace_hours(spark, table, fresh, hours.values())
+        left = hours
+    # An hour can only lose all its rows if a key of the batch sat there before.
+    replace_hours(spark, table, fresh, left.values())
     if derive:
-        derive(fresh, hours.values())
+        derive(fresh, left.values())
     add_places(fresh.join(ids, key, "left_semi"), index, key, batch_id)
 
 

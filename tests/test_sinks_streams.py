@@ -531,6 +531,28 @@ def test_dimension_load_reads_archived_rows_once_per_dimension(spark, scratch, m
         assert collections.Counter(map(tuple, got)) == collections.Counter((r[0], *r[-4:]) for r in rows), name
 
 
+def test_only_hours_that_posts_left_are_checked_for_rows(spark, scratch, monkeypatch):
+    from pulseline.schemas import LANDING
+    from pulseline.streaming import refresh
+
+    # Made-up posts; the first one comes again with another hour.
+    row = lambda post, likes, hour: (post, "hiring now", None, "Cairo", "en", "A", "false", likes, 0, likes, 0, "Job Alert", "Other", 2025, 6, 2, hour)
+    table, index, checked = f"posts_{uuid.uuid4().hex[:8]}", fresh(scratch, "hours"), []
+    replace = refresh.replace_hours
+
+    def told(spark, table, rows, hours):
+        checked.append([h.hour for h in hours])
+        replace(spark, table, rows, hours)
+
+    monkeypatch.setattr(refresh, "replace_hours", told)
+    refresh.create_posts_table(spark, table)
+    for i, rows in enumerate([[row("1", 1, 10), row("2", 1, None)], [row("1", 5, 12), row("3", 1, 11)]]):
+        batch = spark.createDataFrame(rows, LANDING)
+        refresh.with_dynamic_overwrite(spark, lambda: refresh.apply_to_posts(batch, i, table, index))
+    assert checked == [[], [10]]
+    assert {(r.tweet_id, r.hour) for r in spark.table(table).collect()} == {("1", 12), ("2", None), ("3", 11)}
+
+
 def test_page_ingest_reads_pages_once_for_table_and_archive(spark, scratch):
     from pulseline.plans import warehouse as wh
     from pulseline.schemas import SEARCH_PAGE
